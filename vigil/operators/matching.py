@@ -42,7 +42,10 @@ LITERAL_MAX_TERMS = 24
 # variable instead of inside the function's closure.
 CLOSURE_MAX_TERMS = 20_000
 
-EMPTY_HITS = F.array().cast("array<string>")
+
+
+def empty_hits() -> Column:
+    return F.array().cast("array<string>")
 
 
 class LexiconTooLarge(ValueError):
@@ -74,10 +77,10 @@ def _no_text(text: Column) -> Column:
 def literal_hits(text: Column, terms: Sequence[str]) -> Column:
     """Hits by testing every term with ``instr``, all in the JVM."""
     if not terms:
-        return EMPTY_HITS
+        return empty_hits()
     arr = F.array(*[F.lit(t) for t in sorted(set(terms))])
     found = F.filter(arr, lambda t: F.instr(text, t) > 0)
-    return F.when(_no_text(text), EMPTY_HITS).otherwise(found)
+    return F.when(_no_text(text), empty_hits()).otherwise(found)
 
 
 def _automaton_matcher(shipped, bc):
@@ -117,13 +120,13 @@ def automaton_hits(text: Column, terms: Sequence[str], spark=None) -> Column:
         return F.array_sort(literal_hits(text, terms))
     terms = sorted(set(terms))
     if not terms:
-        return EMPTY_HITS
+        return empty_hits()
     shipped, bc = terms, None
     if len(terms) > CLOSURE_MAX_TERMS and spark is not None:
         bc = spark.sparkContext.broadcast(terms)
         shipped = None
     udf = F.pandas_udf(_automaton_matcher(shipped, bc), "array<string>")
-    return F.when(_no_text(text), EMPTY_HITS).otherwise(udf(text))
+    return F.when(_no_text(text), empty_hits()).otherwise(udf(text))
 
 
 def hits(text: Column, terms: Sequence[str], method: str = "auto", spark=None) -> Column:
@@ -159,7 +162,7 @@ def hits_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, key: str,
     matched = grams.join(lex, ["_n", "_term"], "inner").select("_k", "_term").distinct()
     per_row = matched.groupBy("_k").agg(F.array_sort(F.collect_list("_term")).alias(out_col))
     out = df.join(per_row, df[key] == per_row["_k"], "left").drop("_k")
-    return out.withColumn(out_col, F.coalesce(F.col(out_col), EMPTY_HITS))
+    return out.withColumn(out_col, F.coalesce(F.col(out_col), empty_hits()))
 
 
 def tier_lookup(hit_list: Column, tiers: dict[str, str], wanted: str,

@@ -122,6 +122,10 @@ def dead_letters(parsed: DataFrame, clock_ms: int, value_col: str = "value") ->
         F.lit(clock_ms).cast("long").alias("process_timestamp"))
 
 
+OUTPUT_SCHEMA_COLUMNS = [
+    "record_offset", "kind", "order_id", "user_id", "is_sensitive", "sensitive_words",
+    "sensitive_word_count", "action_taken", "severity", "comment_preview", "error", "raw_data",
+    "process_timestamp"]
 OUTPUT_SCHEMA = (
     "record_offset bigint, kind string, order_id string, user_id string, is_sensitive boolean, "
     "sensitive_words array<string>, sensitive_word_count int, action_taken string, severity string, "
@@ -162,7 +166,7 @@ def moderation_output(scored: DataFrame, clock_ms: int, value_col: str = "value"
         "r.raw_data", clock.alias("process_timestamp"))
 
 
-def blacklist_rows(scored: DataFrame, clock_ms: int) -> DataFrame:
+def blacklist_rows(scored: DataFrame, clock_ms: int, extra: list[str] | None = None) -> DataFrame:
     """Seven blacklist fields (plus the record offset) per sensitive verdict."""
     b = scored.where(F.col("verdict") & (F.size("hits") > 0))
     v = F.col("_v")
@@ -181,4 +185,5 @@ def blacklist_rows(scored: DataFrame, clock_ms: int) -> DataFrame:
         F.lit(clock_ms).cast("long").alias("detected_time"),
         F.when(ds.isNull(), F.lit("")).otherwise(jsonv.as_text(ds)).alias("ds"),
         F.when(ts.isNull(), F.lit(0).cast("long")).otherwise(jsonv.digits_or_integer(ts)).alias("ts"),
+        *(extra or []),
     )

@@ -36,3 +36,11 @@ def keyed_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_count(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.count_rows(store(spark, folder))
+
+
+# Distinct row keys holding a cell after all puts, in DuckDB SQL.
+KEYED_COUNT_SQL = """
+SELECT count(DISTINCT row_key) AS rows FROM cell_writes
+WHERE op = 'put' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+  AND json_array_length(json_keys(payload)) > 0
+"""

@@ -92,3 +92,41 @@ def camel_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Users with every column renamed to lower camel case."""
     users = read_table(spark, folder, "app_users")
     return users.toDF(*[camel_case(c) for c in users.columns])
+
+
+# The five most frequent ds values of the order lines, in DuckDB SQL.
+TOP_VALUES_SQL = """
+SELECT value, count, CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank FROM (
+  SELECT CAST(ds AS VARCHAR) AS value, count(*) AS count FROM order_lines
+  WHERE ds IS NOT NULL GROUP BY 1 ORDER BY count DESC, value LIMIT 5)
+"""
+
+# The first twenty order lines by line_id, in DuckDB SQL.
+HEAD_ROWS_SQL = """
+SELECT line_id, order_id, user_id, user_name, product_id, total_amount, product_name, ds
+FROM order_lines ORDER BY line_id LIMIT 20
+"""
+
+# The left self-join of order lines on user_id, in DuckDB SQL.
+ORDERS_SELF_JOIN_SQL = """
+SELECT o.line_id, o.order_id, o.user_id, u.user_name, o.total_amount, o.product_id, o.product_name, o.ds
+FROM order_lines o LEFT JOIN order_lines u ON o.user_id = u.user_id
+"""
+
+# Users with camel-case column names, in DuckDB SQL.
+CAMEL_COLUMNS_SQL = """
+SELECT user_id AS userId, uname, phone_num AS phoneNum, address FROM app_users
+"""
+
+# Order lines coerced for a relational table, in DuckDB SQL.
+NORMALIZE_ORDERS_SQL = """
+SELECT line_id, order_id, user_id, user_name, phone_number, substring(product_link, 1, 255) AS product_link,
+       product_id, color, size, coalesce(item_id, '') AS item_id, coalesce(material, '') AS material,
+       sale_num, sale_amount, total_amount, substring(product_name, 1, 255) AS product_name,
+       CAST(CASE WHEN is_online_sales THEN 1 ELSE 0 END AS INTEGER) AS is_online_sales,
+       substring(shipping_address, 1, 255) AS shipping_address,
+       substring(coalesce(array_to_string(recommendations_product_ids, ','), ''), 1, 1000)
+         AS recommendations_product_ids,
+       ds, ts
+FROM order_lines
+"""

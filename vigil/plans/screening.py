@@ -162,3 +162,22 @@ def detector_recall_audit(spark: SparkSession, folder: str, p: float = 0.3, seed
         (F.col("planted_terms") - F.col("found_terms")).alias("missed_terms"),
         F.when(F.col("planted_terms") == 0, F.lit(1.0))
         .otherwise(F.col("found_terms") / F.col("planted_terms")).alias("recall"))
+
+
+# Documents per violation level under the fixed lexicon, in DuckDB SQL.
+VIOLATION_LEVEL_COUNTS_SQL = """
+WITH g AS (
+  SELECT
+    (coalesce(contains(text, 'rights reserved'), false)::INT + coalesce(contains(text, 'token'), false)::INT) AS p0,
+    (coalesce(contains(text, 'shw'), false)::INT + coalesce(contains(text, 'qui'), false)::INT
+      + coalesce(contains(text, '@'), false)::INT) AS p1,
+    (coalesce(contains(text, 'tion'), false)::INT + coalesce(contains(text, 'tioning'), false)::INT
+      + coalesce(contains(text, 'whst'), false)::INT + coalesce(contains(text, 'erth'), false)::INT
+      + coalesce(contains(text, 'License'), false)::INT + coalesce(contains(text, 'zzzzqq'), false)::INT) AS p2
+  FROM documents
+)
+SELECT CASE WHEN p0 > 0 THEN 'CRITICAL' WHEN p1 >= 2 THEN 'HIGH'
+            WHEN p1 >= 1 OR p2 >= 3 THEN 'MEDIUM' ELSE 'LOW' END AS violation_level,
+       count(*) AS documents
+FROM g WHERE p0 + p1 + p2 > 0 GROUP BY 1
+"""
