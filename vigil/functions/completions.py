@@ -16,8 +16,7 @@ from vigil.functions.text import ustrip
 def completion_text(body: Column) -> Column:
     """The stripped generated text, or NULL when there is none."""
     v = jsonv.parse(body)
-    k = jsonv.kind(v)
-    c = F.when(k == "OBJECT", F.try_variant_get(v, "$.choices[0].message.content", "variant")) \
-        .when(k == "ARRAY", F.try_variant_get(v, "$[0].generated_text", "variant"))
+    c = F.when(jsonv.is_object(v, body), F.try_variant_get(v, "$.choices[0].message.content", "variant")) \
+        .when(jsonv.is_array(v, body), F.try_variant_get(v, "$[0].generated_text", "variant"))
     text = F.when(jsonv.kind(c) == "STRING", ustrip(F.try_variant_get(c, "$", "string")))
     return F.when(text != "", text)

@@ -15,16 +15,43 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df, text_col: str, out: str = "_v"):
+    """Add the parsed variant of a text column as ``out``.
+
+    The parse runs inside a generator (``inline`` over a one-row array).
+    Catalyst pushes filters through projections by substituting their
+    expressions, which would parse each document once per predicate; it
+    does not push a filter on generator output below the generator, so the
+    document is parsed once and later filters read the column.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns], parse(F.col(text_col)).alias(out))
+    return df.select(F.inline(F.array(row)))
+
+
 def kind(v: Column) -> Column:
     """The JSON type of a variant: OBJECT, ARRAY, STRING, BIGINT, DECIMAL,
     DOUBLE, BOOLEAN or VOID (JSON null); NULL when the variant is NULL."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
-def is_object(v: Column) -> Column:
+def is_object(v: Column, text: Column | None = None) -> Column:
+    """True for a JSON object.  Given the raw text, the test is a parse check
+    plus the first non-blank character, which avoids walking the variant."""
+    if text is not None:
+        return v.isNotNull() & F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
     return F.coalesce(kind(v) == "OBJECT", F.lit(False))
 
 
+def is_array(v: Column, text: Column) -> Column:
+    return v.isNotNull() & F.coalesce(text.rlike(r"^[ \t\n\r]*\["), F.lit(False))
+
+
+def text_at(v: Column, path: str) -> Column:
+    """The value at a JSON path as text: a string as itself, other values as
+    JSON text, JSON null and absent paths as NULL."""
+    return F.try_variant_get(v, path, "string")
+
+
 def field(v: Column, name: str) -> Column:
     """The variant of an object field; NULL when the key is absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -39,10 +66,7 @@ def has_key(v: Column, name: str) -> Column:
 def as_text(v: Column) -> Column:
     """A JSON string as itself, other scalars and containers as JSON text,
     JSON null and absent fields as NULL."""
-    k = kind(v)
-    return F.when(k.isNull() | (k == "VOID"), F.lit(None).cast("string")) \
-        .when(k == "STRING", F.try_variant_get(v, "$", "string")) \
-        .otherwise(F.to_json(v))
+    return F.try_variant_get(v, "$", "string")
 
 
 def is_number(v: Column) -> Column:
@@ -67,5 +91,17 @@ def digits_or_integer(v: Column) -> Column:
 def whole_number(v: Column) -> Column:
     """The whole part of a JSON number as a long (fraction dropped), else NULL."""
     x = F.try_variant_get(v, "$", "decimal(38,6)")
-    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
-    return F.when(is_number(v), whole.try_cast("long"))
+    return F.when(is_number(v), _trunc(x))
+
+
+def _trunc(x: Column) -> Column:
+    """Drop the fraction of a decimal, toward zero, as a long."""
+    return (F.signum(x) * F.floor(F.abs(x))).try_cast("long")
+
+
+def with_whole_number(df, v: Column, out: str):
+    """Add ``out``, the whole part of a numeric JSON value, extracting the
+    value once into its own column so it is not re-read per branch."""
+    tmp = f"_{out}_v"
+    df = df.withColumn(tmp, v)
+    return df.withColumn(out, whole_number(F.col(tmp))).drop(tmp)

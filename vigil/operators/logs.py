@@ -22,12 +22,12 @@ LATENESS_CHUNK = 1_000_000
 
 def parse_logs(topic: DataFrame, value_col: str = "value") -> DataFrame:
     """Values that are JSON objects, with the variant in ``_v``."""
-    v = topic.withColumn("_v", jsonv.parse(F.col(value_col)))
-    return v.where(jsonv.is_object(F.col("_v")))
+    v = jsonv.with_parsed(topic, value_col)
+    return v.where(jsonv.is_object(F.col("_v"), F.col(value_col)))
 
 
 def _s(path: str) -> Column:
-    return jsonv.as_text(F.try_variant_get(F.col("_v"), path, "variant"))
+    return jsonv.text_at(F.col("_v"), path)
 
 
 def flat_logs(parsed: DataFrame) -> DataFrame:
@@ -68,36 +68,52 @@ def event_ms(parsed: DataFrame, field: str = "ts") -> Column:
     return epoch_to_ms(jsonv.whole_number(jsonv.field(F.col("_v"), field)))
 
 
+def with_event_ms(parsed: DataFrame, field: str = "ts", out: str = "epoch_ms") -> DataFrame:
+    """Adds epoch milliseconds of a numeric field, extracted once per row."""
+    df = jsonv.with_whole_number(parsed, jsonv.field(F.col("_v"), field), f"_{out}_whole")
+    return df.withColumn(out, epoch_to_ms(F.col(f"_{out}_whole"))).drop(f"_{out}_whole")
+
+
 def normalize_epoch(parsed: DataFrame) -> DataFrame:
-    ms = event_ms(parsed)
-    return parsed.select("record_offset", ms.alias("epoch_ms"), ms_to_day_text(ms).alias("day"))
+    df = with_event_ms(parsed)
+    return df.select("record_offset", "epoch_ms", ms_to_day_text(F.col("epoch_ms")).alias("day"))
+
+
+def daily_logs(parsed: DataFrame, *extra: str) -> DataFrame:
+    """Logs with a log_id and their UTC day; logs without a usable ts are
+    dropped.  Repeats are still present: metrics count distinct log_ids."""
+    df = with_event_ms(parsed)
+    logs = df.where(F.try_variant_get(F.col("_v"), "$.log_id", "variant").isNotNull()).select(
+        _s("$.log_id").alias("log_id"), ms_to_date(F.col("epoch_ms")).alias("day"),
+        *[_s(f"$.{path}").alias(name) for name, path in
+          [("brand", "device.brand"), ("plat", "device.plat"), ("log_type", "log_type"), ("user_id", "user_id")]],
+        *[F.try_variant_get(F.col("_v"), f"$.{e}", "array<string>").alias(e) for e in extra])
+    return logs.where(F.col("day").isNotNull())
 
 
-def daily_logs(parsed: DataFrame) -> DataFrame:
-    """One row per log_id with its UTC day; logs without a usable ts dropped."""
-    ms = event_ms(parsed)
-    logs = parsed.where(F.try_variant_get(F.col("_v"), "$.log_id", "variant").isNotNull()).select(
-        _s("$.log_id").alias("log_id"), ms_to_date(ms).alias("day"),
-        _s("$.device.brand").alias("brand"), _s("$.device.plat").alias("plat"),
-        _s("$.log_type").alias("log_type"), _s("$.user_id").alias("user_id"),
-        F.try_variant_get(F.col("_v"), "$.keywords", "array<string>").alias("keywords"))
-    return logs.where(F.col("day").isNotNull()).dropDuplicates(["log_id"])
+def _once_per_log(logs: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per log_id within its group.  Repeated logs are identical, so
+    a key-only distinct (a hash aggregate, partial in every task) suffices."""
+    return logs.select(*keys, "log_id", "user_id").distinct()
 
 
 def device_metrics(logs: DataFrame) -> DataFrame:
-    return logs.groupBy("day", "brand", "plat").agg(
+    keys = ["day", "brand", "plat"]
+    return _once_per_log(logs, keys).groupBy(*keys).agg(
         F.count("*").alias("logs"), F.count_distinct("user_id").alias("users"))
 
 
 def page_metrics(logs: DataFrame) -> DataFrame:
-    return logs.groupBy("day", "log_type").agg(
+    keys = ["day", "log_type"]
+    return _once_per_log(logs, keys).groupBy(*keys).agg(
         F.count("*").alias("views"), F.count_distinct("user_id").alias("users"))
 
 
 def search_metrics(logs: DataFrame) -> DataFrame:
     s = logs.where(F.col("log_type") == "search").select(
-        "day", F.explode(F.array_distinct("keywords")).alias("keyword"))
-    return s.where(F.col("keyword").isNotNull()).groupBy("day", "keyword").agg(F.count("*").alias("searches"))
+        "day", "log_id", F.explode(F.array_distinct("keywords")).alias("keyword"))
+    s = s.where(F.col("keyword").isNotNull()).distinct()
+    return s.groupBy("day", "keyword").agg(F.count("*").alias("searches"))
 
 
 def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK) -> DataFrame:
@@ -109,8 +125,8 @@ def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK)
     window runs within each chunk, the chunk maxima (one row per chunk) get
     their own prefix maximum, and the two are combined.
     """
-    ms = event_ms(parsed)
-    rec = parsed.select("topic_partition", "record_offset", ms.alias("t")).where(F.col("t").isNotNull())
+    rec = with_event_ms(parsed, out="t").select("topic_partition", "record_offset", "t") \
+        .where(F.col("t").isNotNull())
     rec = rec.withColumn("chunk", F.floor(F.col("record_offset") / F.lit(chunk)))
     within = Window.partitionBy("topic_partition", "chunk").orderBy("record_offset") \
         .rowsBetween(Window.unboundedPreceding, -1)

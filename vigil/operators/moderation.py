@@ -44,9 +44,9 @@ def parse_comments(messages: DataFrame, comment_field: str = "user_comment",
     verdict is due) and ``error`` (the error code otherwise).
     """
     m = messages.where(F.col(value_col).isNotNull())
-    m = m.withColumn("_v", jsonv.parse(F.col(value_col)))
+    m = jsonv.with_parsed(m, value_col)
     c = jsonv.field(F.col("_v"), comment_field)
-    is_obj = jsonv.is_object(F.col("_v"))
+    is_obj = jsonv.is_object(F.col("_v"), F.col(value_col))
     is_text = jsonv.kind(c) == "STRING"
     ok = is_obj & (c.isNull() | is_text | _empty_value(c))
     error = (F.when(F.col("_v").isNull(), F.lit("invalid_json"))
@@ -68,7 +68,7 @@ def with_hits(parsed: DataFrame, terms: Sequence[str], fold: bool = True,
 
 
 def _text_field(name: str) -> Column:
-    return jsonv.as_text(jsonv.field(F.col("_v"), name))
+    return jsonv.text_at(F.col("_v"), f"$.{name}")
 
 
 def _text_or_empty(name: str) -> Column:

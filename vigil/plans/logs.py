@@ -37,7 +37,7 @@ def page_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.search_metrics(ops.daily_logs(parsed_logs(spark, folder)))
+    return ops.search_metrics(ops.daily_logs(parsed_logs(spark, folder), "keywords"))
 
 
 def lateness_audit(spark: SparkSession, folder: str, delay_s: int = 600) -> DataFrame:

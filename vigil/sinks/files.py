@@ -36,7 +36,7 @@ def day_of_field(value: Column, field: str, numeric_only: bool = False) -> Colum
     else:
         epoch = F.coalesce(jsonv.whole_number(f), jsonv.digits_or_integer(f))
     day = ms_to_day_text(epoch_to_ms(F.coalesce(epoch, F.lit(0))))
-    return F.when(value.isNull() | ~jsonv.is_object(v), F.lit(ERROR_BUCKET)).otherwise(day)
+    return F.when(value.isNull() | ~jsonv.is_object(v, value), F.lit(ERROR_BUCKET)).otherwise(day)
 
 
 def route_by_day(df: DataFrame, field: str, value_col: str = "value", numeric_only: bool = False) -> DataFrame:

@@ -27,14 +27,14 @@ def fallback_field_seconds(value: Column, first: str = "block_timestamp", second
     """Seconds from ``first`` when present and usable, else from ``second``."""
     v = _v(value)
     s = F.coalesce(_epoch(jsonv.field(v, first)), _epoch(jsonv.field(v, second)))
-    return F.when(jsonv.is_object(v), F.timestamp_seconds(s))
+    return F.when(jsonv.is_object(v, value), F.timestamp_seconds(s))
 
 
 def first_element_ms(value: Column, list_field: str = "windows", field: str = "window_start_time") -> Column:
     """Milliseconds from a field of the first element of a list."""
     v = _v(value)
     ms = _epoch(F.try_variant_get(v, f"$.{list_field}[0].{field}", "variant"))
-    return F.when(jsonv.is_object(v), F.timestamp_millis(ms))
+    return F.when(jsonv.is_object(v, value), F.timestamp_millis(ms))
 
 
 def json_field_ms(value: Column, field: str) -> Column:

@@ -21,11 +21,11 @@ def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.01) -> D
     """
     v = jsonv.parse(F.col("value"))
     logs = stream.select(
-        jsonv.as_text(jsonv.field(v, "log_id")).alias("log_id"),
-        jsonv.as_text(jsonv.field(v, "log_type")).alias("log_type"),
-        jsonv.as_text(jsonv.field(v, "user_id")).alias("user_id"),
+        jsonv.text_at(v, "$.log_id").alias("log_id"),
+        jsonv.text_at(v, "$.log_type").alias("log_type"),
+        jsonv.text_at(v, "$.user_id").alias("user_id"),
         F.timestamp_millis(epoch_to_ms(jsonv.whole_number(jsonv.field(v, "ts")))).alias("event_time"),
-        jsonv.is_object(v).alias("_obj"),
+        jsonv.is_object(v, F.col("value")).alias("_obj"),
     ).where(F.col("_obj") & F.col("log_id").isNotNull() & F.col("event_time").isNotNull()).drop("_obj")
     logs = logs.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["log_id"])
     agg = logs.groupBy(F.window("event_time", "1 day").alias("w"), "log_type").agg(
