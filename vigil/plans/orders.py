@@ -130,3 +130,17 @@ SELECT line_id, order_id, user_id, user_name, phone_number, substring(product_li
        ds, ts
 FROM order_lines
 """
+
+
+def user_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation records per user and level after the queue is worked once:
+    the starting point of a blacklist review.  Partial aggregation keeps a
+    user with many records from landing whole in one task."""
+    tiers = tier_map(spark, folder)
+    marked = vio.mark_handled(vio.violation_records(enhanced_orders(spark, folder, sorted(tiers)), tiers))
+    lv = F.col("violation_level")
+    return marked.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count("*").alias("violations"),
+        *[F.count_if(lv == level).alias(level.lower()) for level in ("CRITICAL", "HIGH", "MEDIUM", "LOW")],
+        F.count_if("handled").alias("handled"),
+        F.sort_array(F.collect_set(F.when(lv != "LOW", lv))).alias("levels"))
