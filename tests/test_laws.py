@@ -109,6 +109,8 @@ def test_stream_equals_batch_after_restarts(spark, sf0001):
 
 
 def test_windowed_stream_equals_batch_metrics(spark, sf0001):
-    batch = {(r["day"], r["log_type"]): r["views"] for r in logs.page_metrics(spark, sf0001).collect()}
-    stream = {(r["day"], r["log_type"]): r["views"] for r in streams.page_metrics_stream(spark, sf0001).collect()}
-    assert stream == batch
+    batch = {(r["day"], r["log_type"]): (r["views"], r["users"]) for r in logs.page_metrics(spark, sf0001).collect()}
+    stream = {(r["day"], r["log_type"]): (r["views"], r["users_estimate"])
+              for r in streams.page_metrics_stream(spark, sf0001).collect()}
+    assert {k: v[0] for k, v in stream.items()} == {k: v[0] for k, v in batch.items()}
+    assert all(abs(stream[k][1] - batch[k][1]) <= 0.05 * batch[k][1] for k in batch)

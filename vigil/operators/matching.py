@@ -75,14 +75,22 @@ def _no_text(text: Column) -> Column:
 
 
 def literal_hits(text: Column, terms: Sequence[str]) -> Column:
-    """Hits by testing every term with ``instr``, all in the JVM."""
+    """Hits by testing every term with ``contains``: plain expressions that
+    whole-stage code generation compiles, with no Python worker."""
     if not terms:
         return empty_hits()
-    arr = F.array(*[F.lit(t) for t in sorted(set(terms))])
-    found = F.filter(arr, lambda t: F.instr(text, t) > 0)
+    found = F.array_compact(F.array(*[F.when(text.contains(t), F.lit(t)) for t in sorted(set(terms))]))
     return F.when(_no_text(text), empty_hits()).otherwise(found)
 
 
+def count_hits(text: Column, terms: Sequence[str]) -> Column:
+    """Number of distinct terms the text contains (0 for null or empty)."""
+    if not terms:
+        return F.lit(0)
+    n = sum((text.contains(t).cast("int") for t in sorted(set(terms))), F.lit(0))
+    return F.when(_no_text(text), F.lit(0)).otherwise(n)
+
+
 def _automaton_matcher(shipped, bc):
     """The pandas UDF body.  It refers to nothing of this package, so
     executors only need ``pyahocorasick``, not this library, on their path."""

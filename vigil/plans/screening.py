@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.text import mask_all
 from vigil.operators.grading import level_expr
-from vigil.operators.matching import hits, tier_lookup
+from vigil.operators.matching import count_hits, hits, tier_lookup
 from vigil.plans.common import batch_terms, graded_entries, stream_terms, tier_map
 from vigil.tables import read_table
 
@@ -101,7 +101,7 @@ def violation_level_counts(spark: SparkSession, folder: str,
     """Documents with at least one hit of a fixed lexicon, counted per level."""
     lexicon = lexicon or DOCUMENT_LEXICON
     docs = read_table(spark, folder, "documents").select("text")
-    counts = {t: F.size(hits(F.col("text"), lexicon.get(t, []), spark=spark)) for t in ("p0", "p1", "p2")}
+    counts = {t: count_hits(F.col("text"), lexicon.get(t, [])) for t in ("p0", "p1", "p2")}
     graded = docs.select(*[c.alias(t) for t, c in counts.items()])
     graded = graded.where((F.col("p0") + F.col("p1") + F.col("p2")) > 0)
     graded = graded.select(level_expr(F.col("p0"), F.col("p1"), F.col("p2")).alias("violation_level"))

@@ -12,15 +12,16 @@ from vigil.streaming.runner import with_retries
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.01) -> DataFrame:
+def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.02) -> DataFrame:
     """Views and approximate distinct users per daily UTC window and page type.
 
     Logs are deduplicated by ``log_id`` within the watermark, so state for
     both the deduplication and the windows is dropped once the watermark
     passes; the distinct count is a HyperLogLog++ sketch per window.
     """
-    v = jsonv.parse(F.col("value"))
-    logs = stream.select(
+    parsed = jsonv.with_parsed(stream.select("value"), "value")
+    v = F.col("_v")
+    logs = parsed.select(
         jsonv.text_at(v, "$.log_id").alias("log_id"),
         jsonv.text_at(v, "$.log_type").alias("log_type"),
         jsonv.text_at(v, "$.user_id").alias("user_id"),
