@@ -114,3 +114,15 @@ def test_windowed_stream_equals_batch_metrics(spark, sf0001):
               for r in streams.page_metrics_stream(spark, sf0001).collect()}
     assert {k: v[0] for k, v in stream.items()} == {k: v[0] for k, v in batch.items()}
     assert all(abs(stream[k][1] - batch[k][1]) <= 0.05 * batch[k][1] for k in batch)
+
+
+def test_json_lines_read_whole_objects(spark, tmp_path):
+    from vigil.sources import jsonl
+    (tmp_path / "b" / "2026").mkdir(parents=True)
+    # Device lines made up for the test; the second object ends without a newline.
+    (tmp_path / "b" / "2026" / "x.jsonl").write_text('{"a": 1}\n\n{"b": 2}', encoding="utf-8")
+    (tmp_path / "b" / "y.jsonl").write_text('{"c": "中"}\n', encoding="utf-8")
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.line) for r in jsonl.read_lines(spark, str(tmp_path / "b")).collect())
+    assert got == [("x.jsonl", 1, '{"a": 1}'), ("x.jsonl", 2, ""), ("x.jsonl", 3, '{"b": 2}'), ("y.jsonl", 1, '{"c": "中"}')]
+    kept = jsonl.ingest(jsonl.read_lines(spark, str(tmp_path / "b")), ["a"]).collect()
+    assert [(r.line_no, r.a) for r in kept] == [(1, "1")]

@@ -44,7 +44,7 @@ class ModerationSinks:
 
 
 def ensure_blacklist(spark: SparkSession, table: str, location: str) -> None:
-    tables._check_name(table)
+    tables.check_name(table)
     cols = BLACKLIST_SCHEMA.replace(", batch_id bigint", "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id bigint) USING parquet "
               f"PARTITIONED BY (batch_id) LOCATION '{location}'")
