@@ -125,16 +125,24 @@ def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK)
     window runs within each chunk, the chunk maxima (one row per chunk) get
     their own prefix maximum, and the two are combined.
     """
+    from vigil.session import checkpoint_root
+
     rec = with_event_ms(parsed, out="t").select("topic_partition", "record_offset", "t") \
         .where(F.col("t").isNotNull())
     rec = rec.withColumn("chunk", F.floor(F.col("record_offset") / F.lit(chunk)))
-    within = Window.partitionBy("topic_partition", "chunk").orderBy("record_offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    rec = rec.withColumn("m_in", F.max("t").over(within))
-    chunks = rec.groupBy("topic_partition", "chunk").agg(F.max("t").alias("cmax"))
+    # Both passes below read these four narrow columns; a reliable
+    # checkpoint parses the topic once instead of once per pass.
+    checkpoint_root(rec.sparkSession)
+    rec = rec.checkpoint(eager=True)
+    in_chunk = Window.partitionBy("topic_partition", "chunk").orderBy("record_offset")
+    rec = rec.withColumns({
+        "m_in": F.max("t").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+        "cmax": F.max("t").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    chunks = rec.groupBy("topic_partition", "chunk").agg(F.max("cmax").alias("cmax"))
     before = Window.partitionBy("topic_partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("m_before", F.max("cmax").over(before)).drop("cmax")
-    rec = rec.join(chunks, ["topic_partition", "chunk"], "left")
+    rec = rec.drop("cmax").join(chunks, ["topic_partition", "chunk"], "left")
     m = F.greatest(F.col("m_in"), F.col("m_before"))
     rec = rec.select("topic_partition", "t", m.alias("m"))
     return rec.groupBy("topic_partition").agg(

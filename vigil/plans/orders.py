@@ -11,6 +11,7 @@ from vigil.operators import orders as ops
 from vigil.operators import violations as vio
 from vigil.operators.matching import hits
 from vigil.plans.common import batch_terms, tier_map
+from vigil.session import new_run_dir
 from vigil.tables import read_table
 
 LINES = "order_lines"
@@ -47,9 +48,19 @@ def violation_records(spark: SparkSession, folder: str) -> DataFrame:
     return vio.violation_records(enhanced_orders(spark, folder, sorted(tiers)), tiers)
 
 
+def worked_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation records written as a snapshot, marked once and written as
+    the next snapshot.  Reading the first snapshot back means the enrichment
+    runs once even though marking reads the records twice."""
+    run = new_run_dir(spark, "violation_queue")
+    violation_records(spark, folder).withColumn("created_time", F.current_timestamp()) \
+        .write.parquet(f"{run}/violations/v1")
+    vio.mark_handled(spark.read.parquet(f"{run}/violations/v1")).write.parquet(f"{run}/violations/v2")
+    return spark.read.parquet(f"{run}/violations/v2")
+
+
 def mark_handled(spark: SparkSession, folder: str) -> DataFrame:
-    marked = vio.mark_handled(violation_records(spark, folder))
-    return marked.select("line_id", "user_id", "violation_level", "handled")
+    return worked_queue(spark, folder).select("line_id", "user_id", "violation_level", "handled")
 
 
 def pending_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +147,7 @@ def user_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Violation records per user and level after the queue is worked once:
     the starting point of a blacklist review.  Partial aggregation keeps a
     user with many records from landing whole in one task."""
-    tiers = tier_map(spark, folder)
-    marked = vio.mark_handled(vio.violation_records(enhanced_orders(spark, folder, sorted(tiers)), tiers))
+    marked = worked_queue(spark, folder)
     lv = F.col("violation_level")
     return marked.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count("*").alias("violations"),
