@@ -1,4 +1,4 @@
-"""Queries against their reference SQL run in DuckDB on the same tables."""
+"""Queries against their expected-result SQL run in DuckDB on the same tables."""
 
 import pytest
 
@@ -23,7 +23,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     got = rows_of(QUERIES[name](spark, sf001))
     want = duck_rows(sf001, ORACLE_SQL[name], TABLES)
     assert got == want

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result plain SQL can state, by query
+"""Expected-result SQL of the queries whose result plain SQL can state, by query
 name.  Each string is DuckDB SQL over the input tables registered as views
 under their table names."""
 

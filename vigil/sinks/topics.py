@@ -2,7 +2,7 @@
 
 A topic is either a Kafka topic (``kafka.bootstrap.servers`` given) or a
 folder of ``(key, value)`` Parquet records standing in for one, which keeps
-the same contract for tests and offline runs.  Kafka writes ask for
+the same interface for tests and offline runs.  Kafka writes ask for
 acknowledgement from all replicas and an idempotent producer.
 """
 
