@@ -126,3 +126,14 @@ def test_json_lines_read_whole_objects(spark, tmp_path):
     assert got == [("x.jsonl", 1, '{"a": 1}'), ("x.jsonl", 2, ""), ("x.jsonl", 3, '{"b": 2}'), ("y.jsonl", 1, '{"c": "中"}')]
     kept = jsonl.ingest(jsonl.read_lines(spark, str(tmp_path / "b")), ["a"]).collect()
     assert [(r.line_no, r.a) for r in kept] == [(1, "1")]
+
+
+def test_appended_ids_are_new_and_unique(spark):
+    from vigil.sinks.tables import append_with_ids
+    run = new_run_dir(spark, "test_ids")
+    a = spark.range(0, 40).repartition(3).withColumnRenamed("id", "k")
+    t = append_with_ids(a, "ids", f"{run}/t")
+    append_with_ids(spark.range(100, 110).withColumnRenamed("id", "k"), "ids", f"{run}/t", table=t)
+    ids = sorted(r["id"] for r in spark.table(t).collect())
+    assert ids == list(range(1, 51))
+    assert spark.table(t).where("created_time IS NULL").count() == 0

@@ -121,15 +121,18 @@ def order_log_load_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "order_log_load_job")
     rows = ops.normalize_orders(order_lines(spark, folder))
     orders_t = _create_like(spark, rows, "orders", f"{run}/orders")
-    logs = read_table(spark, folder, "log_topic")
-    parsed = parse_logs(logs)
-    env = envelopes(parsed)
+    logs = read_table(spark, folder, "log_topic").where(F.col("value").isNotNull())
+    env = envelopes(parse_logs(logs))
     logs_t = _create_like(spark, env, "logs", f"{run}/logs")
     if not rows.isEmpty():
         tables.append(rows, orders_t)
+    sent = {"published": 0, "failed": 0}
     if not env.isEmpty():
         tables.append(env, logs_t)
-        publish(env.select(F.col("log").alias("value")), Topic("behaviour_logs", folder=f"{run}/topics"))
+        sent = publish(env.select(F.col("log").alias("value")), Topic("behaviour_logs", folder=f"{run}/topics"))
+    seen = logs.count()
+    report = [(sent["published"], sent["failed"] + seen - sent["published"])]
+    spark.createDataFrame(report, "published bigint, failed bigint").write.parquet(f"{run}/publish_report")
     return spark.table(orders_t)
 
 
@@ -165,10 +168,9 @@ def enrich_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     tables.ensure_columns(spark, t, MODERATION_COLUMNS)
     tables.append(rows, t)
     files.write_csv(rows.drop("line_id"), f"{run}/backup")
-    records = vio.violation_records(enhanced, tiers).withColumn("created_time", F.current_timestamp())
-    records = assign_ids(records)
-    records.write.parquet(f"{run}/violations/v1")
-    marked = vio.mark_handled(spark.read.parquet(f"{run}/violations/v1"))
+    v1 = tables.append_with_ids(vio.violation_records(enhanced, tiers), "violations", f"{run}/violations/v1")
+    spark.table(v1).write.parquet(f"{run}/violations/v1_snapshot")
+    marked = vio.mark_handled(spark.read.parquet(f"{run}/violations/v1_snapshot"))
     marked.write.parquet(f"{run}/violations/v2")
     vio.moderation_summary(spark.table(t)).write.parquet(f"{run}/summary")
     return spark.read.parquet(f"{run}/violations/v2").select(

@@ -43,17 +43,30 @@ def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     return enhanced_orders(spark, folder).drop("hits")
 
 
-def violation_records(spark: SparkSession, folder: str) -> DataFrame:
+def violation_frame(spark: SparkSession, folder: str) -> DataFrame:
     tiers = tier_map(spark, folder)
     return vio.violation_records(enhanced_orders(spark, folder, sorted(tiers)), tiers)
 
 
+VIOLATION_COLUMNS = ["line_id", "user_id", "order_id", "sensitive_words", "review_content", "violation_level",
+                     "p0_count", "p1_count", "p2_count", "handled"]
+
+
+def violation_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation records appended to a violation table, each with a new id
+    and its insert time; returns the appended records."""
+    from vigil.sinks.tables import append_with_ids
+    run = new_run_dir(spark, "violation_records")
+    table = append_with_ids(violation_frame(spark, folder), "violations", f"{run}/violations")
+    return spark.table(table).select(*VIOLATION_COLUMNS)
+
+
 def worked_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Violation records written as a snapshot, marked once and written as
     the next snapshot.  Reading the first snapshot back means the enrichment
     runs once even though marking reads the records twice."""
     run = new_run_dir(spark, "violation_queue")
-    violation_records(spark, folder).withColumn("created_time", F.current_timestamp()) \
+    violation_frame(spark, folder).withColumn("created_time", F.current_timestamp()) \
         .write.parquet(f"{run}/violations/v1")
     vio.mark_handled(spark.read.parquet(f"{run}/violations/v1")).write.parquet(f"{run}/violations/v2")
     return spark.read.parquet(f"{run}/violations/v2")
@@ -64,7 +77,7 @@ def mark_handled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_violations(spark: SparkSession, folder: str) -> DataFrame:
-    v = violation_records(spark, folder).withColumn("created_time", F.current_timestamp())
+    v = violation_frame(spark, folder).withColumn("created_time", F.current_timestamp())
     return vio.pending_violations(v)
 
 

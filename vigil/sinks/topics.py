@@ -40,6 +40,8 @@ def publish(df: DataFrame, topic: Topic) -> dict[str, int]:
     A null value cannot be sent and is counted as failed.  Returns the
     published and failed counts; empty input publishes nothing.
     """
+    if df.isEmpty():
+        return {"published": 0, "failed": 0}
     obs = Observation(f"publish_{topic.name}")
     rec = _records(df).observe(obs, F.count_if(F.col("value").isNotNull()).alias("published"),
                                F.count_if(F.col("value").isNull()).alias("failed"))
