@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from test_bruteforce import _pairs, as_text, folded, hits_of, records
+from test_bruteforce import as_text, folded, hits_of, records
 from test_bruteforce_logs import epoch_ms, parse_obj
 from vigil.plans import comments, logs, loads, orders, streams
 

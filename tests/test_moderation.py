@@ -1,6 +1,5 @@
 """Comment moderation: routing, alerts, blacklist rows and their laws."""
 
-from pyspark.sql import functions as F
 
 from vigil.operators import moderation as mod
 

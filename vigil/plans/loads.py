@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from vigil.operators import orders as ops
 from vigil.operators import violations as vio
 from vigil.operators.logs import log_envelope as envelopes, parse_logs
-from vigil.operators.sampling import indexed
 from vigil.plans.common import graded_entries, tier_map
 from vigil.plans.orders import enhanced_orders, enrich_orders as enriched, order_lines
 from vigil.plans.screening import graded_text
@@ -148,12 +147,6 @@ def device_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(t)
 
 
-def assign_ids(df: DataFrame, start: int = 0) -> DataFrame:
-    """Unique ids ``start+1, start+2, ...`` without a single-task row number."""
-    numbered, _ = indexed(df)
-    return numbered.withColumn("id", F.col("_idx") + F.lit(start + 1)).drop("_idx")
-
-
 def enrich_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     """The batch enrichment job; returns the violation table after the
     queue is worked once."""
