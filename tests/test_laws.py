@@ -137,3 +137,45 @@ def test_appended_ids_are_new_and_unique(spark):
     ids = sorted(r["id"] for r in spark.table(t).collect())
     assert ids == list(range(1, 51))
     assert spark.table(t).where("created_time IS NULL").count() == 0
+
+
+def test_replayed_micro_batch_writes_nothing_twice(spark):
+    from vigil.operators import moderation as mod
+    from vigil.streaming import moderation as mstream
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    run = new_run_dir(spark, "test_replay")
+    sinks = mstream.ModerationSinks(output=f"{run}/out", blacklist_table="replay_blacklist",
+                                    blacklist_location=f"{run}/bl", console=f"{run}/console")
+    mstream.ensure_blacklist(spark, sinks.blacklist_table, sinks.blacklist_location)
+    # Comment messages made up for the test.
+    msgs = spark.createDataFrame([(0, 0, '{"user_comment": "spam!"}'), (1, 0, "nope"), (2, 1, '{"user_comment": "ok"}')],
+                                 "record_offset bigint, topic_partition int, value string")
+    batch = mod.with_hits(mod.parse_comments(msgs), ["spam"])
+    for _ in range(2):
+        mstream.process_batch(batch, 7, sinks, clock_ms=5)
+    out = mstream.read_output(spark, sinks)
+    assert sorted((r["record_offset"], r["kind"]) for r in out.collect()) == [
+        (0, "alert"), (0, "verdict"), (1, "error"), (2, "verdict")]
+    assert mstream.read_blacklist(spark, sinks).count() == 1
+    assert spark.read.text(f"{sinks.console}/batch_id=*").count() == 4
+
+
+def test_region_lookup_takes_longest_prefix(spark):
+    from vigil.operators.logs import region_of_ip
+    # Networks and addresses made up for the test (documentation ranges).
+    nets = spark.createDataFrame([("203.0.113.0/24", "east"), ("203.0.0.0/16", "wide"), ("198.51.100.128/25", "west"),
+                                  ("bad", "x")], "network string, region string")
+    ips = spark.createDataFrame([("203.0.113.9",), ("203.0.7.1",), ("198.51.100.200",), ("198.51.100.5",),
+                                 ("999.1.1.1",), (None,)], "ip string")
+    got = {r["ip"]: r["region"] for r in region_of_ip(ips, "ip", nets).collect()}
+    assert got == {"203.0.113.9": "east", "203.0.7.1": "wide", "198.51.100.200": "west", "198.51.100.5": None,
+                   "999.1.1.1": None, None: None}
+
+
+def test_region_metrics_over_logs(spark, sf0001):
+    from vigil.plans import logs as plans_logs
+    nets = spark.createDataFrame([("203.0.113.0/24", "east"), ("198.51.100.0/24", "west")],
+                                 "network string, region string")
+    by_region = plans_logs.region_metrics(spark, sf0001, nets).collect()
+    by_day = plans_logs.page_metrics(spark, sf0001).collect()
+    assert sum(r["logs"] for r in by_region) == sum(r["views"] for r in by_day)

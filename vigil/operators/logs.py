@@ -86,7 +86,8 @@ def daily_logs(parsed: DataFrame, *extra: str) -> DataFrame:
     logs = df.where(F.try_variant_get(F.col("_v"), "$.log_id", "variant").isNotNull()).select(
         _s("$.log_id").alias("log_id"), ms_to_date(F.col("epoch_ms")).alias("day"),
         *[_s(f"$.{path}").alias(name) for name, path in
-          [("brand", "device.brand"), ("plat", "device.plat"), ("log_type", "log_type"), ("user_id", "user_id")]],
+          [("brand", "device.brand"), ("plat", "device.plat"), ("log_type", "log_type"), ("user_id", "user_id"),
+           ("ip", "gis.ip")]],
         *[F.try_variant_get(F.col("_v"), f"$.{e}", "array<string>").alias(e) for e in extra])
     return logs.where(F.col("day").isNotNull())
 
@@ -151,3 +152,54 @@ def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK)
         F.count_if(ms_to_date(F.col("t")) < ms_to_date(F.col("m"))).alias("prior_day"),
         F.count_if(F.col("t") < F.col("m") - F.lit(delay_s * 1000)).alias("beyond_delay"),
     )
+
+
+def ipv4_number(ip: Column) -> Column:
+    """A dotted IPv4 address as a number, NULL when it is not one."""
+    parts = F.split(ip, r"\.")
+    octets = [F.try_element_at(parts, F.lit(i)).try_cast("long") for i in range(1, 5)]
+    valid = ip.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")
+    for o in octets:
+        valid = valid & (o <= 255)
+    n = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
+    return F.when(valid, n)
+
+
+def parse_networks(lookup: DataFrame, network_col: str = "network", region_col: str = "region") -> DataFrame:
+    """``a.b.c.d/len`` rows as ``(prefix_len, prefix, region)``."""
+    addr = F.substring_index(F.col(network_col), "/", 1)
+    plen = F.substring_index(F.col(network_col), "/", -1).try_cast("int")
+    n = ipv4_number(addr)
+    return lookup.select(plen.alias("prefix_len"),
+                         F.floor(n / F.pow(F.lit(2.0), F.lit(32) - plen)).cast("long").alias("prefix"),
+                         F.col(region_col).alias("region")) \
+        .where(F.col("prefix").isNotNull() & plen.between(0, 32))
+
+
+def region_of_ip(df: DataFrame, ip_col: str, lookup: DataFrame, out: str = "region") -> DataFrame:
+    """The region of the longest matching network for each row's IPv4 address.
+
+    There is one left equi-join per prefix length present in the lookup
+    (at most 33), from the longest down, combined with ``coalesce``: each is
+    a broadcast join when the lookup is small and a shuffle join otherwise,
+    and no row is grouped or compared against every network.
+    """
+    nets = parse_networks(lookup)
+    lengths = sorted({r["prefix_len"] for r in nets.select("prefix_len").distinct().collect()}, reverse=True)
+    cur = df.withColumn("_ipn", ipv4_number(F.col(ip_col)))
+    picked = []
+    for L in lengths:
+        side = nets.where(F.col("prefix_len") == L).groupBy("prefix").agg(F.min("region").alias(f"_r{L}"))
+        cur = cur.withColumn(f"_k{L}", F.shiftright(F.col("_ipn"), 32 - L))
+        cur = cur.join(side.withColumnRenamed("prefix", f"_k{L}"), f"_k{L}", "left").drop(f"_k{L}")
+        picked.append(F.col(f"_r{L}"))
+    region = F.coalesce(*picked) if picked else F.lit(None).cast("string")
+    return cur.withColumn(out, region).drop("_ipn", *[f"_r{L}" for L in lengths])
+
+
+def region_metrics(logs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Logs and distinct users per day and region; unmatched logs form the
+    null region."""
+    with_region = region_of_ip(_once_per_log(logs, ["day", "ip"]), "ip", lookup)
+    return with_region.groupBy("day", "region").agg(
+        F.count("*").alias("logs"), F.count_distinct("user_id").alias("users"))

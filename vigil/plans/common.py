@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.matching import collect_bounded, collect_terms
 from vigil.sources import lexicon as lx
-from vigil.tables import read_table
+from vigil.tables import read_table, table_path
 
 WORD_LISTS = "word_list_lines"
 
@@ -47,18 +47,52 @@ def tiered_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return grading.tier_terms(lx.lexicon_alternatives(lines), tier_keywords(lines))
 
 
+_LEXICONS: dict[tuple, object] = {}
+
+
+def _table_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """Modification time and length of a table's files, read through the
+    Hadoop file system so any cluster store works; None when unknown."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(p)
+        return (fs.getFileStatus(p).getModificationTime(), summary.getLength(), summary.getFileCount())
+    except Exception:
+        return None
+
+
+def _once_per_session(spark: SparkSession, folder: str, kind: str, compute):
+    """A collected lexicon, reused within a session while its word-list
+    table is unchanged, so a job loads each lexicon once."""
+    path = table_path(folder, WORD_LISTS)
+    stamp = _table_stamp(spark, path)
+    if stamp is None:
+        return compute()
+    key = (spark.sparkContext.applicationId, path, stamp, kind)
+    if key not in _LEXICONS:
+        _LEXICONS[key] = compute()
+    return _LEXICONS[key]
+
+
 def batch_terms(spark: SparkSession, folder: str) -> list[str]:
-    return collect_terms(batch_lexicon(spark, folder))
+    return list(_once_per_session(spark, folder, "batch",
+                                  lambda: collect_terms(batch_lexicon(spark, folder))))
 
 
 def stream_terms(spark: SparkSession, folder: str) -> list[str]:
-    return collect_terms(stream_lexicon(spark, folder))
+    return list(_once_per_session(spark, folder, "stream",
+                                  lambda: collect_terms(stream_lexicon(spark, folder))))
 
 
 def tier_map(spark: SparkSession, folder: str) -> dict[str, str]:
-    return {r["term"]: r["tier"] for r in collect_bounded(tiered_lexicon(spark, folder))}
+    return dict(_once_per_session(spark, folder, "tiers", lambda: {
+        r["term"]: r["tier"] for r in collect_bounded(tiered_lexicon(spark, folder))}))
 
 
 def graded_entries(spark: SparkSession, folder: str) -> list[tuple[str, str, str, int]]:
-    g = lx.lexicon_graded(word_lists(spark, folder))
-    return [(r["term"], r["level"], r["tier"], r["first_line"]) for r in collect_bounded(g)]
+    def compute():
+        g = lx.lexicon_graded(word_lists(spark, folder))
+        return [(r["term"], r["level"], r["tier"], r["first_line"]) for r in collect_bounded(g)]
+    return list(_once_per_session(spark, folder, "graded", compute))

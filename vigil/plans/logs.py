@@ -42,3 +42,9 @@ def search_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def lateness_audit(spark: SparkSession, folder: str, delay_s: int = 600) -> DataFrame:
     return ops.lateness_audit(parsed_logs(spark, folder), delay_s)
+
+
+def region_metrics(spark: SparkSession, folder: str, networks: DataFrame) -> DataFrame:
+    """Logs and distinct users per day and region of the client IP, from a
+    caller's ``(network, region)`` table of IPv4 networks in CIDR form."""
+    return ops.region_metrics(ops.daily_logs(parsed_logs(spark, folder)), networks)
