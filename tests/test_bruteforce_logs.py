@@ -160,3 +160,32 @@ def test_enrich_orders_picks_latest_review(spark, folder):
     want = {r["line_id"]: best.get(r["order_id"], (None, None))[1] for r in records(folder, "order_lines")}
     got = {r["line_id"]: r["ai_review"] for r in orders.enrich_orders(spark, folder).collect()}
     assert got == want
+
+
+def test_graded_enrichment(spark, folder):
+    from test_bruteforce import graded, split_lenient
+    from vigil.plans import loads
+    g = graded(folder)
+    best = {}
+    for r in records(folder, "order_reviews"):
+        key = (r["created_time"], r["ai_review"] is not None, r["ai_review"] or "")
+        if r["order_id"] not in best or key > best[r["order_id"]][0]:
+            best[r["order_id"]] = (key, r["ai_review"])
+    names = defaultdict(list)
+    for r in records(folder, "order_lines"):
+        if r["user_id"] is not None and r["user_name"] is not None:
+            names[r["user_id"]].append(r["user_name"])
+    want = {}
+    for r in records(folder, "order_lines"):
+        text = best.get(r["order_id"], (None, None))[1]
+        h = sorted((t for t in g if text and t in text), key=lambda t: g[t][1])
+        flag = bool(text) and any(g[t][0] in ("P0", "P1") for t in h)
+        want[r["line_id"]] = (text, ",".join(f"{t}({g[t][0]})" for t in h) if text else "", int(flag),
+                              split_lenient(r["product_name"]))
+    rows = loads.graded_enrichment_job(spark, folder).collect()
+    got = {r["line_id"]: (r["ai_review"], r["sensitive_words"], r["has_sensitive_content"],
+                          (r["brand"], r["english_name"], r["chinese_name"])) for r in rows}
+    assert got == want
+    for r in rows:
+        if r["user_id"] is not None:
+            assert r["user_name"] in names[r["user_id"]] or (r["user_name"] == "" and not names[r["user_id"]])

@@ -173,7 +173,7 @@ def enrich_orders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def graded_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     """The graded enrichment variant, written with column widths and a CSV
-    backup; returns the rows written."""
+    backup; returns the rows as computed, before the widths are applied."""
     run = new_run_dir(spark, "graded_enrichment_job")
     lines = order_lines(spark, folder)
     names = ops.lookup_user_name(lines)
@@ -189,7 +189,9 @@ def graded_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
         title["chinese_name"].alias("chinese_name"), "ai_review",
         F.when(blank, F.lit(0)).when(flag, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("has_sensitive_content"),
         F.when(blank, F.lit("")).otherwise(F.coalesce(text, F.lit(""))).alias("sensitive_words"), "ds")
+    rows.write.parquet(f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
     t = _create_like(spark, rows, "graded", f"{run}/graded")
     tables.tolerant_append(rows, t, GRADED_WIDTHS, ["line_id"], f"{run}/rejected")
     files.write_csv(spark.table(t).drop("line_id"), f"{run}/backup")
-    return spark.table(t)
+    return rows

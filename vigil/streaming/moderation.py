@@ -78,7 +78,7 @@ def process_batch(scored: DataFrame, batch_id: int, sinks: ModerationSinks, cloc
         out = mod.moderation_output(scored, clock)
         with_retries(lambda: write_batch(out, sinks.output, batch_id))
         lines = spark.read.parquet(f"{sinks.output}/batch_id={batch_id}").select(
-            F.to_json(F.struct(*mod.OUTPUT_SCHEMA_COLUMNS)).alias("line"))
+            F.to_json(F.struct(*mod.OUTPUT_SCHEMA_COLUMNS), {"ignoreNullFields": "false"}).alias("line"))
         if sinks.console:
             with_retries(lambda: write_batch(lines, sinks.console, batch_id, "text"))
         if sinks.echo:
