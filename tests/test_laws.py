@@ -179,3 +179,15 @@ def test_region_metrics_over_logs(spark, sf0001):
     by_region = plans_logs.region_metrics(spark, sf0001, nets).collect()
     by_day = plans_logs.page_metrics(spark, sf0001).collect()
     assert sum(r["logs"] for r in by_region) == sum(r["views"] for r in by_day)
+
+
+def test_planted_terms_are_distinct_and_found(spark):
+    from vigil.plans.screening import plant_terms
+    df = spark.createDataFrame([(i, f"token {i} and more words") for i in range(300)], "k int, t string")
+    for terms in (["aa", "bb", "cc", "dd"], ["aa", "bb"], ["aa"]):
+        out = plant_terms(df, "t", terms, 1.0, 3, ["k"]).collect()
+        for r in out:
+            assert 1 <= len(r["planted"]) <= min(3, len(terms))
+            assert len(set(r["planted"])) == len(r["planted"])
+            assert all(t in r["planted_text"] for t in r["planted"])
+        assert len(terms) == 1 or len({tuple(r["planted"]) for r in out}) > 1

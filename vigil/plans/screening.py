@@ -117,22 +117,40 @@ def _unit(h: Column) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
+def _distinct_indices(h: Column, n: int, k: Column) -> Column:
+    """Up to three distinct indices in ``[0, n)`` from a row hash, in O(1):
+    the second skips the first and the third skips both, so no per-row
+    sort of the lexicon is needed."""
+    def draw(tag: str, m: int) -> Column:
+        return F.pmod(F.xxhash64(h, F.lit(tag)), F.lit(max(m, 1)))
+    a = draw("a", n)
+    b = F.pmod(a + 1 + draw("b", n - 1), F.lit(n))
+    lo, hi = F.least(a, b), F.greatest(a, b)
+    r = draw("c", n - 2)
+    c = F.when(r >= lo, r + 1).otherwise(r)
+    c = F.when(c >= hi, c + 1).otherwise(c)
+    picks = F.array(a, b, c)
+    return F.slice(picks, 1, k)
+
+
 def plant_terms(df: DataFrame, text: str, terms: list[str], p: float, seed: int,
                 key_cols: list[str], max_terms: int = 3) -> DataFrame:
-    """With probability ``p`` per row, insert 1 to ``max_terms`` distinct
-    lexicon terms between white-space-separated tokens.
+    """With probability ``p`` per row, insert 1 to ``max_terms`` (at most
+    three) distinct lexicon terms between white-space-separated tokens.
 
     Every choice is a hash of the seed and the row, so a rerun or a retried
     task plants the same terms in the same places.
     """
+    if not 1 <= max_terms <= 3:
+        raise ValueError("max_terms must be 1, 2 or 3")
     h = _row_hash(seed, *key_cols, text)
-    arr = F.array(*[F.lit(t) for t in sorted(set(terms))])
-    n_terms = len(set(terms))
+    uniq = sorted(set(terms))
+    n_terms = len(uniq)
+    arr = F.array(*[F.lit(t) for t in uniq]) if uniq else F.array().cast("array<string>")
     planted = _unit(F.xxhash64(h, F.lit("p"))) < p
-    k = F.least(F.lit(n_terms), F.pmod(F.xxhash64(h, F.lit("k")), F.lit(max_terms)) + 1)
-    ranked = F.array_sort(F.transform(arr, lambda t: F.struct(F.xxhash64(h, t).alias("r"), t.alias("t"))))
-    chosen = F.when(planted & (F.lit(n_terms) > 0), F.transform(F.slice(ranked, 1, k), lambda s: s["t"])) \
-        .otherwise(F.array().cast("array<string>"))
+    k = F.least(F.lit(n_terms), F.pmod(F.xxhash64(h, F.lit("k")), F.lit(max_terms)) + 1).cast("int")
+    picks = F.transform(_distinct_indices(h, n_terms, k), lambda i: F.element_at(arr, (i + 1).cast("int")))
+    chosen = F.when(planted & (F.lit(n_terms) > 0), picks).otherwise(F.array().cast("array<string>"))
     tokens = F.split(F.col(text), r"(?U)\s+")
 
     def insert(acc, t):
