@@ -26,7 +26,11 @@ from vigil.tables import read_table
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _staged(spark: SparkSession, folder: str, name: str, run: str, files: int = 4) -> str:
+# Offset ranges a stored topic is replayed in: each becomes one micro-batch.
+REPLAY_FILES = 2
+
+
+def _staged(spark: SparkSession, folder: str, name: str, run: str, files: int = REPLAY_FILES) -> str:
     return sources.stage_topic(read_table(spark, folder, name), f"{run}/source", files)
 
 
@@ -36,7 +40,7 @@ def _sinks(run: str) -> mstream.ModerationSinks:
                                    blacklist_location=f"{run}/blacklist", console=f"{run}/console")
 
 
-def _run_moderation(spark: SparkSession, folder: str, job: str, files: int = 4,
+def _run_moderation(spark: SparkSession, folder: str, job: str, files: int = REPLAY_FILES,
                     stop_after: list[int] | None = None) -> tuple[str, mstream.ModerationSinks]:
     run = new_run_dir(spark, job)
     src = _staged(spark, folder, "comment_topic", run, files)

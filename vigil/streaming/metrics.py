@@ -41,10 +41,10 @@ def start_page_views(stream: DataFrame, folder: str, checkpoint: str, delay: str
     are written under its batch id, so the latest row per window is final."""
     spark = stream.sparkSession
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
-        try:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-        except Exception:
-            pass
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, "false") != "true":
+        spark.conf.set(changelog, "true")
     out = page_views(stream, delay)
 
     def batch(df, bid):
