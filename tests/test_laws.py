@@ -191,3 +191,11 @@ def test_planted_terms_are_distinct_and_found(spark):
             assert len(set(r["planted"])) == len(r["planted"])
             assert all(t in r["planted_text"] for t in r["planted"])
         assert len(terms) == 1 or len({tuple(r["planted"]) for r in out}) > 1
+
+
+def test_matching_beyond_the_collect_bound_gives_the_same_hits(spark, sf0001):
+    small = rows_of(screening.match_terms(spark, sf0001))
+    large = rows_of(screening.match_terms(spark, sf0001, max_terms=10))
+    assert large == small
+    assert rows_of(screening.match_terms_folded(spark, sf0001, max_terms=10)) == \
+        rows_of(screening.match_terms_folded(spark, sf0001))

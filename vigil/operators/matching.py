@@ -180,3 +180,24 @@ def tier_lookup(hit_list: Column, tiers: dict[str, str], wanted: str,
         return hit_list if wanted == default else F.filter(hit_list, lambda t: F.lit(False))
     m = F.create_map(*[x for k, v in sorted(tiers.items()) for x in (F.lit(k), F.lit(v))])
     return F.filter(hit_list, lambda t: F.coalesce(F.try_element_at(m, t), F.lit(default)) == wanted)
+
+
+def with_hits(df: DataFrame, text: Column, lexicon: DataFrame, out: str = "hits",
+              terms: Sequence[str] | None = None, max_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+    """Add the hits of ``text`` as ``out``, choosing the matcher by size.
+
+    A lexicon within ``max_terms`` is collected and matched in each task; a
+    larger one is matched with :func:`hits_by_join`, after numbering the
+    rows and checkpointing them so both sides of the join see the same
+    numbers.
+    """
+    try:
+        if terms is None:
+            terms = collect_terms(lexicon, max_terms=max_terms)
+        return df.withColumn(out, hits(text, terms, spark=df.sparkSession))
+    except LexiconTooLarge:
+        from vigil.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        keyed = df.withColumns({"_row": F.monotonically_increasing_id(), "_text": text}).checkpoint(eager=True)
+        return hits_by_join(keyed, "_text", lexicon, "_row", out).drop("_row", "_text")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vigil.functions.text import mask_all
 from vigil.operators.grading import level_expr
-from vigil.operators.matching import count_hits, hits, tier_lookup
-from vigil.plans.common import batch_terms, graded_entries, stream_terms, tier_map
+from vigil.operators import matching as matcher
+from vigil.operators.matching import MAX_BROADCAST_TERMS, LexiconTooLarge, count_hits, hits, tier_lookup
+from vigil.plans.common import (batch_lexicon, batch_terms, graded_entries, stream_lexicon, stream_terms,
+                                tier_map)
 from vigil.tables import read_table
 
 REVIEWS = "order_reviews"
@@ -31,17 +33,27 @@ def with_batch_hits(df: DataFrame, terms: list[str], text: str = "ai_review",
     return df.withColumn(out, hits(F.col(text), terms, spark=df.sparkSession))
 
 
-def match_terms(spark: SparkSession, folder: str) -> DataFrame:
+def _terms_or_none(load) -> list[str] | None:
+    try:
+        return load()
+    except LexiconTooLarge:
+        return None
+
+
+def match_terms(spark: SparkSession, folder: str, max_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """Case-sensitive batch-lexicon hits of each review."""
-    df = with_batch_hits(reviews(spark, folder), batch_terms(spark, folder))
+    terms = _terms_or_none(lambda: batch_terms(spark, folder)) if max_terms == MAX_BROADCAST_TERMS else None
+    df = matcher.with_hits(reviews(spark, folder), F.col("ai_review"), batch_lexicon(spark, folder),
+                           terms=terms, max_terms=max_terms)
     return df.select(*REVIEW_COLS, "hits", (F.size("hits") > 0).alias("has_hits"))
 
 
-def match_terms_folded(spark: SparkSession, folder: str) -> DataFrame:
+def match_terms_folded(spark: SparkSession, folder: str, max_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """Stream-lexicon hits of each lower-cased review."""
-    df = reviews(spark, folder)
-    terms = stream_terms(spark, folder)
-    return df.select(*REVIEW_COLS, hits(F.lower(F.col("ai_review")), terms, spark=spark).alias("hits"))
+    terms = _terms_or_none(lambda: stream_terms(spark, folder)) if max_terms == MAX_BROADCAST_TERMS else None
+    df = matcher.with_hits(reviews(spark, folder), F.lower(F.col("ai_review")), stream_lexicon(spark, folder),
+                           terms=terms, max_terms=max_terms)
+    return df.select(*REVIEW_COLS, "hits")
 
 
 def _tier_lists(hit_col: Column, tiers: dict[str, str]) -> list[Column]:
