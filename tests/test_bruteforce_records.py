@@ -151,3 +151,42 @@ def test_alerts_and_blacklist(spark, folder):
     got = {r["record_offset"]: (r["user_id"], r["order_id"], r["sensitive_comment"], r["sensitive_words"], r["ds"], r["ts"])
            for r in comments.blacklist_rows(spark, folder, clock_ms=0).collect()}
     assert got == want_b
+
+
+def test_blacklist_term_counts(spark, folder):
+    from vigil.plans import comments as plans_comments
+    terms = folded(folder)
+    want = Counter()
+    for r in records(folder, "comment_topic"):
+        o = parse_obj(r["value"])
+        c = o.get("user_comment") if o else None
+        if not isinstance(c, str) or not c:
+            continue
+        for t in hits_of(c.lower(), terms):
+            want[("" if "ds" not in o else as_text(o["ds"]), t)] += 1
+    got = {(r["ds"], r["term"]): r["comments"] for r in plans_comments.blacklist_term_counts(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def test_order_funnel(spark, folder):
+    from test_bruteforce_logs import day_of
+    steps = ["home", "search", "product_list", "product_detail", "payment"]
+    orders_ = {}
+    for r in records(folder, "log_topic"):
+        o = parse_obj(r["value"])
+        if o is None or o.get("log_id") is None or as_text(o.get("order_id")) is None:
+            continue
+        ms = epoch_ms(o.get("ts"))
+        if ms is None:
+            continue
+        d, seen = orders_.setdefault(as_text(o["order_id"]), [day_of(ms), set()])
+        orders_[as_text(o["order_id"])][0] = min(d, day_of(ms))
+        seen.add(o.get("log_type"))
+    want = {}
+    for d, seen in orders_.values():
+        row = want.setdefault(d, [0] + [0] * len(steps))
+        row[0] += 1
+        for i, s in enumerate(steps):
+            row[i + 1] += s in seen
+    got = {r["day"]: [r["orders"]] + [r[f"{s}_orders"] for s in steps] for r in logs.order_funnel(spark, folder).collect()}
+    assert got == want

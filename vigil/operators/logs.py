@@ -87,7 +87,7 @@ def daily_logs(parsed: DataFrame, *extra: str) -> DataFrame:
         _s("$.log_id").alias("log_id"), ms_to_date(F.col("epoch_ms")).alias("day"),
         *[_s(f"$.{path}").alias(name) for name, path in
           [("brand", "device.brand"), ("plat", "device.plat"), ("log_type", "log_type"), ("user_id", "user_id"),
-           ("ip", "gis.ip")]],
+           ("ip", "gis.ip"), ("order_id", "order_id")]],
         *[F.try_variant_get(F.col("_v"), f"$.{e}", "array<string>").alias(e) for e in extra])
     return logs.where(F.col("day").isNotNull())
 
@@ -203,3 +203,21 @@ def region_metrics(logs: DataFrame, lookup: DataFrame) -> DataFrame:
     with_region = region_of_ip(_once_per_log(logs, ["day", "ip"]), "ip", lookup)
     return with_region.groupBy("day", "region").agg(
         F.count("*").alias("logs"), F.count_distinct("user_id").alias("users"))
+
+
+FUNNEL_STEPS = ["home", "search", "product_list", "product_detail", "payment"]
+
+
+def order_funnel(logs: DataFrame, steps: list[str] | None = None) -> DataFrame:
+    """Orders reaching each step per day.
+
+    An order's day is the UTC day of its earliest log; an order counts once
+    per step it has at least one log for.  The per-order pass is a grouped
+    aggregate with partial combining, so a large order is never collected.
+    """
+    steps = steps or FUNNEL_STEPS
+    per_order = logs.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min("day").alias("day"),
+        *[F.max((F.col("log_type") == s).cast("int")).alias(s) for s in steps])
+    return per_order.groupBy("day").agg(F.count("*").alias("orders"),
+                                        *[F.sum(s).cast("long").alias(f"{s}_orders") for s in steps])

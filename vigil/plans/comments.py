@@ -41,3 +41,14 @@ def moderation_output(spark: SparkSession, folder: str, clock_ms: int | None = N
 
 def blacklist_rows(spark: SparkSession, folder: str, clock_ms: int | None = None) -> DataFrame:
     return mod.blacklist_rows(scored_comments(spark, folder), clock(clock_ms))
+
+
+def blacklist_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Blacklisted comments per message day and hit term: which terms drive
+    blocking.  A comment with several terms counts once for each; repeated
+    messages count again, as they are blacklisted again."""
+    from pyspark.sql import functions as F
+
+    rows = mod.blacklist_rows(scored_comments(spark, folder), 0)
+    terms = rows.select("ds", F.explode(F.split("sensitive_words", ",")).alias("term"))
+    return terms.groupBy("ds", "term").agg(F.count("*").alias("comments"))

@@ -48,3 +48,8 @@ def region_metrics(spark: SparkSession, folder: str, networks: DataFrame) -> Dat
     """Logs and distinct users per day and region of the client IP, from a
     caller's ``(network, region)`` table of IPv4 networks in CIDR form."""
     return ops.region_metrics(ops.daily_logs(parsed_logs(spark, folder)), networks)
+
+
+def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per day reaching each page type, from their behaviour logs."""
+    return ops.order_funnel(ops.daily_logs(parsed_logs(spark, folder)))
