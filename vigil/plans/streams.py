@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions import jsonv
 from vigil.plans.common import stream_terms
-from vigil.session import new_run_dir
+from vigil.session import allow_duplicate_json_keys, new_run_dir
 from vigil.streaming import archive, eventtime, metrics, sources
 from vigil.streaming import moderation as mstream
 from vigil.streaming.runner import drain, stop_after_batches
@@ -81,6 +82,7 @@ def stream_table_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, folder: str, name: str, job: str) -> tuple[str, DataFrame]:
+    allow_duplicate_json_keys(spark)
     run = new_run_dir(spark, job)
     src = _staged(spark, folder, name, run)
     return run, sources.file_topic(spark, src, 1)
@@ -140,6 +142,7 @@ def page_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _time_records(spark: SparkSession, folder: str, source: str, job: str) -> tuple[str, DataFrame]:
+    allow_duplicate_json_keys(spark)
     run = new_run_dir(spark, job)
     t = read_table(spark, folder, "time_records").where(F.col("source") == source)
     t = t.select("record_offset", F.lit(0).alias("topic_partition"),
@@ -149,29 +152,34 @@ def _time_records(spark: SparkSession, folder: str, source: str, job: str) -> tu
 
 
 def _watermarked(spark, folder, source, job, event_time, delay):
+    """``event_time(value, parsed)`` over a replayed record stream, with a
+    bounded-delay watermark; each record is parsed once."""
     run, s = _time_records(spark, folder, source, job)
-    s = eventtime.with_watermark(s.select("record_offset", event_time.alias("event_time")), "event_time", delay)
-    return _collect_stream(s, run)
+    s = jsonv.with_parsed(s.select("record_offset", "value"), "value")
+    s = s.select("record_offset", event_time(F.col("value"), F.col("_v")).alias("event_time"))
+    return _collect_stream(eventtime.with_watermark(s, "event_time", delay), run)
 
 
 def watermark_fallback_field(spark: SparkSession, folder: str, delay_s: int = 5) -> DataFrame:
     return _watermarked(spark, folder, "warn", "watermark_fallback_field",
-                        eventtime.fallback_field_seconds(F.col("value")), f"{delay_s} seconds")
+                        lambda v, p: eventtime.fallback_field_seconds(v, parsed=p), f"{delay_s} seconds")
 
 
 def watermark_first_element(spark: SparkSession, folder: str, delay_s: int = 5) -> DataFrame:
     return _watermarked(spark, folder, "liquidity", "watermark_first_element",
-                        eventtime.first_element_ms(F.col("value")), f"{delay_s} seconds")
+                        lambda v, p: eventtime.first_element_ms(v, parsed=p), f"{delay_s} seconds")
 
 
 def watermark_json_field(spark: SparkSession, folder: str, field: str = "event_time",
                          delay_s: int = 5) -> DataFrame:
     return _watermarked(spark, folder, "generic", "watermark_json_field",
-                        eventtime.json_field_ms(F.col("value"), field), f"{delay_s} seconds")
+                        lambda v, p: eventtime.json_field_ms(v, field, parsed=p), f"{delay_s} seconds")
 
 
 def watermark_expression(spark: SparkSession, folder: str, delay_ms: int = 5000,
                          now_ms: int | None = None) -> DataFrame:
     from vigil.plans.common import clock
-    expr = eventtime.expression_or_clock(eventtime.ts_ms_field(F.col("value")), clock(now_ms))
-    return _watermarked(spark, folder, "generic", "watermark_expression", expr, f"{delay_ms} milliseconds")
+    now = clock(now_ms)
+    return _watermarked(spark, folder, "generic", "watermark_expression",
+                        lambda v, p: eventtime.expression_or_clock(eventtime.ts_ms_field(v, parsed=p), now),
+                        f"{delay_ms} milliseconds")

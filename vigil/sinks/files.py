@@ -26,10 +26,11 @@ def read_csv(df_reader, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
-def day_of_field(value: Column, field: str, numeric_only: bool = False) -> Column:
+def day_of_field(value: Column, field: str, numeric_only: bool = False, parsed: Column | None = None) -> Column:
     """``yyyyMMdd`` of a JSON epoch field; a missing or null field counts as
-    0, a value that is not a JSON object goes to the error bucket."""
-    v = jsonv.parse(value)
+    0, a value that is not a JSON object goes to the error bucket.
+    ``parsed`` is the value already parsed (see ``jsonv.with_parsed``)."""
+    v = parsed if parsed is not None else jsonv.parse(value)
     f = jsonv.field(v, field)
     if numeric_only:
         epoch = jsonv.whole_number(f)
@@ -41,8 +42,9 @@ def day_of_field(value: Column, field: str, numeric_only: bool = False) -> Colum
 
 def route_by_day(df: DataFrame, field: str, value_col: str = "value", numeric_only: bool = False) -> DataFrame:
     """``(record_offset, day, line)``; a null value is an empty line."""
-    return df.select("record_offset", day_of_field(F.col(value_col), field, numeric_only).alias("day"),
-                     F.coalesce(F.col(value_col), F.lit("")).alias("line"))
+    p = jsonv.with_parsed(df.select("record_offset", value_col), value_col, "_rv")
+    day = day_of_field(F.col(value_col), field, numeric_only, parsed=F.col("_rv"))
+    return p.select("record_offset", day.alias("day"), F.coalesce(F.col(value_col), F.lit("")).alias("line"))
 
 
 def records_per_file(df: DataFrame, line_col: str = "line", max_bytes: int = MAX_FILE_BYTES) -> int:

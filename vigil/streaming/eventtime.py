@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from vigil.functions import jsonv
 
 
-def _v(value: Column) -> Column:
-    return jsonv.parse(value)
+def _v(value: Column, parsed: Column | None = None) -> Column:
+    return parsed if parsed is not None else jsonv.parse(value)
 
 
 def _epoch(c: Column) -> Column:
@@ -23,23 +23,26 @@ def _epoch(c: Column) -> Column:
     return jsonv.digits_or_integer(c)
 
 
-def fallback_field_seconds(value: Column, first: str = "block_timestamp", second: str = "timestamp") -> Column:
-    """Seconds from ``first`` when present and usable, else from ``second``."""
-    v = _v(value)
+def fallback_field_seconds(value: Column, first: str = "block_timestamp", second: str = "timestamp",
+                           parsed: Column | None = None) -> Column:
+    """Seconds from ``first`` when present and usable, else from ``second``.
+    ``parsed`` is the value already parsed (see ``jsonv.with_parsed``)."""
+    v = _v(value, parsed)
     s = F.coalesce(_epoch(jsonv.field(v, first)), _epoch(jsonv.field(v, second)))
     return F.when(jsonv.is_object(v, value), F.timestamp_seconds(s))
 
 
-def first_element_ms(value: Column, list_field: str = "windows", field: str = "window_start_time") -> Column:
+def first_element_ms(value: Column, list_field: str = "windows", field: str = "window_start_time",
+                     parsed: Column | None = None) -> Column:
     """Milliseconds from a field of the first element of a list."""
-    v = _v(value)
+    v = _v(value, parsed)
     ms = _epoch(F.try_variant_get(v, f"$.{list_field}[0].{field}", "variant"))
     return F.when(jsonv.is_object(v, value), F.timestamp_millis(ms))
 
 
-def json_field_ms(value: Column, field: str) -> Column:
+def json_field_ms(value: Column, field: str, parsed: Column | None = None) -> Column:
     """Milliseconds from a named field; 0 when missing, null or unreadable."""
-    v = _v(value)
+    v = _v(value, parsed)
     return F.timestamp_millis(F.coalesce(_epoch(jsonv.field(v, field)), F.lit(0).cast("long")))
 
 
@@ -49,9 +52,9 @@ def expression_or_clock(expr: Column, now_ms: int) -> Column:
     return F.timestamp_millis(F.coalesce(expr, F.lit(now_ms).cast("long")))
 
 
-def ts_ms_field(value: Column, field: str = "ts_ms") -> Column:
+def ts_ms_field(value: Column, field: str = "ts_ms", parsed: Column | None = None) -> Column:
     """The supplied extractor: a ``ts_ms`` field in milliseconds."""
-    return _epoch(jsonv.field(_v(value), field))
+    return _epoch(jsonv.field(_v(value, parsed), field))
 
 
 def with_watermark(df: DataFrame, column: str, delay: str) -> DataFrame:
