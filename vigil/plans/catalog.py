@@ -30,27 +30,32 @@ def products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Product titles re-read from mojibake as UTF-8, GBK or GB2312."""
     p = products(spark, folder)
     return p.select("id", "product_desc", repair(F.col("product_desc")).alias("repaired"))
 
 
 def split_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Product titles repaired and split into brand, English and Chinese parts."""
     p = products(spark, folder).select("id", split(F.col("product_desc")).alias("s"))
     return p.select("id", "s.*")
 
 
 def split_title_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Product titles split at the separator first, without repair."""
     p = products(spark, folder).select("id", lenient(F.col("product_desc")).alias("s"))
     return p.select("id", "s.*")
 
 
 def sample_rows(spark: SparkSession, folder: str, n: int = 100, seed: int = 11) -> DataFrame:
+    """A repeatable uniform sample of products without replacement."""
     p = products(spark, folder).where(F.col("product_id").isNotNull())
     s = sampling.sample_rows(p, n, seed, ["id"])
     return s.select("id", "product_id", "product_desc", "sale_amount", "ts")
 
 
 def sample_with_replacement(spark: SparkSession, folder: str, k: int = 30, seed: int = 13) -> DataFrame:
+    """A repeatable number of independent user draws, repeats allowed."""
     users = read_table(spark, folder, "app_users")
     return sampling.sample_with_replacement(spark, users, k, seed)
 
@@ -87,6 +92,7 @@ def render_reviews(lines: DataFrame, templates: DataFrame, seed: int,
 
 def render_templates(spark: SparkSession, folder: str, seed: int = 17,
                      templates: DataFrame | None = None) -> DataFrame:
+    """A stand-in review per order line from weighted sentiment templates."""
     lines = read_table(spark, folder, "order_lines")
     if templates is None:
         templates = spark.createDataFrame(DEFAULT_TEMPLATES, "class string, template string")

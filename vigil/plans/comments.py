@@ -22,24 +22,29 @@ def scored_comments(spark: SparkSession, folder: str, messages: DataFrame | None
 
 
 def moderation_verdicts(spark: SparkSession, folder: str, clock_ms: int | None = None) -> DataFrame:
+    """One verdict per readable comment message."""
     return mod.verdicts(scored_comments(spark, folder), clock(clock_ms))
 
 
 def moderation_alerts(spark: SparkSession, folder: str, clock_ms: int | None = None) -> DataFrame:
+    """One alert per sensitive comment message."""
     return mod.alerts(scored_comments(spark, folder), clock(clock_ms))
 
 
 def dead_letters(spark: SparkSession, folder: str, clock_ms: int | None = None) -> DataFrame:
+    """Error records of comment messages that get no verdict."""
     allow_duplicate_json_keys(spark)
     parsed = mod.parse_comments(read_table(spark, folder, COMMENTS))
     return mod.dead_letters(parsed, clock(clock_ms))
 
 
 def moderation_output(spark: SparkSession, folder: str, clock_ms: int | None = None) -> DataFrame:
+    """Verdicts, alerts and errors of the comment topic as one bag."""
     return mod.moderation_output(scored_comments(spark, folder), clock(clock_ms))
 
 
 def blacklist_rows(spark: SparkSession, folder: str, clock_ms: int | None = None) -> DataFrame:
+    """Blacklist rows of the sensitive comment verdicts."""
     return mod.blacklist_rows(scored_comments(spark, folder), clock(clock_ms))
 
 

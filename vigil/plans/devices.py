@@ -15,8 +15,10 @@ def device_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonl_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Device lines parsed into the eleven device fields, bad lines skipped."""
     return jsonl.ingest(device_lines(spark, folder))
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines, loaded and failed lines of a device JSON-lines load, with its rate."""
     return jsonl.ingest_report(spark, device_lines(spark, folder))

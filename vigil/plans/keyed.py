@@ -16,25 +16,30 @@ def store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Final cells of the keyed store after all put writes."""
     return store(spark, folder)
 
 
 def keyed_get(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cells of the users' row keys."""
     users = read_table(spark, folder, "app_users")
     keys = users.select(F.concat(F.lit("user:"), F.col("user_id")).alias("row_key"))
     return keyed.get(store(spark, folder), keys)
 
 
 def keyed_scan(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """The first rows of the keyed store in key order, cells as a map."""
     return keyed.scan(store(spark, folder), limit)
 
 
 def keyed_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed store without the keys that have a delete write."""
     writes = read_table(spark, folder, "cell_writes")
     return keyed.delete(store(spark, folder), writes.where(F.col("op") == "delete"))
 
 
 def keyed_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of rows, not cells, in the keyed store."""
     return keyed.count_rows(store(spark, folder))
 
 

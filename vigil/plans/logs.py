@@ -17,30 +17,37 @@ def parsed_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour logs nested into device, gis and network, a missing device defaulted."""
     return ops.assemble_logs(ops.flat_logs(parsed_logs(spark, folder)))
 
 
 def log_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Each readable log as its id and the whole record as JSON text."""
     return ops.log_envelope(parsed_logs(spark, folder))
 
 
 def normalize_epoch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log's event time in milliseconds and its UTC day."""
     return ops.normalize_epoch(parsed_logs(spark, folder))
 
 
 def device_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs and distinct users per day, device brand and platform."""
     return ops.device_metrics(ops.daily_logs(parsed_logs(spark, folder)))
 
 
 def page_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and distinct users per day and page type."""
     return ops.page_metrics(ops.daily_logs(parsed_logs(spark, folder)))
 
 
 def search_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per day and keyword."""
     return ops.search_metrics(ops.daily_logs(parsed_logs(spark, folder), "keywords"))
 
 
 def lateness_audit(spark: SparkSession, folder: str, delay_s: int = 600) -> DataFrame:
+    """Out-of-order, prior-day and beyond-delay log counts per topic partition."""
     return ops.lateness_audit(parsed_logs(spark, folder), delay_s)
 
 

@@ -22,6 +22,7 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines coerced for a relational table."""
     return ops.normalize_orders(order_lines(spark, folder))
 
 
@@ -40,10 +41,12 @@ def enhanced_orders(spark: SparkSession, folder: str, terms: list[str] | None =
 
 
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with title parts, the latest review, its hits, a flag and a masked copy."""
     return enhanced_orders(spark, folder).drop("hits")
 
 
 def violation_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation records of the enhanced orders, not yet written."""
     tiers = tier_map(spark, folder)
     return vio.violation_records(enhanced_orders(spark, folder, sorted(tiers)), tiers)
 
@@ -73,27 +76,33 @@ def worked_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mark_handled(spark: SparkSession, folder: str) -> DataFrame:
+    """The violation table after pending users' records are marked handled."""
     return worked_queue(spark, folder).select("line_id", "user_id", "violation_level", "handled")
 
 
 def pending_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Unhandled CRITICAL, HIGH and MEDIUM violation records, newest first."""
     v = violation_frame(spark, folder).withColumn("created_time", F.current_timestamp())
     return vio.pending_violations(v)
 
 
 def moderation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, sensitive count and sensitive percentage of the enhanced orders."""
     return vio.moderation_summary(enrich_orders(spark, folder))
 
 
 def change_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines as keyed change messages with every column as text."""
     return ops.change_records(order_lines(spark, folder), "line_id")
 
 
 def lookup_user_name(spark: SparkSession, folder: str) -> DataFrame:
+    """One display name per user, or empty text."""
     return ops.lookup_user_name(order_lines(spark, folder))
 
 
 def orders_self_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines left-joined to themselves on user_id for a user name."""
     return ops.orders_self_join(order_lines(spark, folder))
 
 

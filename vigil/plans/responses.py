@@ -12,6 +12,7 @@ from vigil.tables import read_table
 
 
 def parse_completions(spark: SparkSession, folder: str, fallback: str | None = None) -> DataFrame:
+    """Generated text of the stored model responses, with a fallback."""
     allow_duplicate_json_keys(spark)
     r = jsonv.with_parsed(read_table(spark, folder, "model_responses"), "body", "_b")
     r = r.withColumn("_t", completion_text(F.col("body"), F.col("_b")))

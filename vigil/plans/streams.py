@@ -161,23 +161,27 @@ def _watermarked(spark, folder, source, job, event_time, delay):
 
 
 def watermark_fallback_field(spark: SparkSession, folder: str, delay_s: int = 5) -> DataFrame:
+    """Event time of warn records from block_timestamp, else timestamp, under a watermark."""
     return _watermarked(spark, folder, "warn", "watermark_fallback_field",
                         lambda v, p: eventtime.fallback_field_seconds(v, parsed=p), f"{delay_s} seconds")
 
 
 def watermark_first_element(spark: SparkSession, folder: str, delay_s: int = 5) -> DataFrame:
+    """Event time of liquidity records from their first window, under a watermark."""
     return _watermarked(spark, folder, "liquidity", "watermark_first_element",
                         lambda v, p: eventtime.first_element_ms(v, parsed=p), f"{delay_s} seconds")
 
 
 def watermark_json_field(spark: SparkSession, folder: str, field: str = "event_time",
                          delay_s: int = 5) -> DataFrame:
+    """Event time of generic records from a named field, 0 when unusable, under a watermark."""
     return _watermarked(spark, folder, "generic", "watermark_json_field",
                         lambda v, p: eventtime.json_field_ms(v, field, parsed=p), f"{delay_s} seconds")
 
 
 def watermark_expression(spark: SparkSession, folder: str, delay_ms: int = 5000,
                          now_ms: int | None = None) -> DataFrame:
+    """Event time of generic records from ts_ms, else the clock, under a watermark."""
     from vigil.plans.common import clock
     now = clock(now_ms)
     return _watermarked(spark, folder, "generic", "watermark_expression",
