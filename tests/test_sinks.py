@@ -54,3 +54,29 @@ def test_day_folders_and_error_bucket(spark):
     got = sorted((str(r["day"]), r["value"]) for r in back)
     assert got == sorted([("20240101", '{"ts": 1704067200}'), ("20240101", '{"ts": "1704067200000"}'),
                           ("19700101", "{}"), ("error_bucket", "nope"), ("error_bucket", "")])
+
+
+def test_missing_time_field_can_go_to_the_error_bucket(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    src = spark.createDataFrame([(0, "{}"), (1, '{"ts": null}'), (2, '{"ts": 1704067200}')],
+                                "record_offset bigint, value string")
+    got = {r["record_offset"]: r["day"] for r in files.route_by_day(src, "ts", missing_to_error=True).collect()}
+    assert got == {0: "error_bucket", 1: "error_bucket", 2: "20240101"}
+
+
+def test_keyed_append_leaves_out_known_keys(spark):
+    run = new_run_dir(spark, "test_keyed_append")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    tables.create_table(spark, "keyed_append_t", rows.schema, f"{run}/t")
+    tables.append(rows, "keyed_append_t")
+    tables.append(spark.createDataFrame([(2, "b2"), (3, "c")], "id bigint, v string"), "keyed_append_t", key=["id"])
+    tables.append(rows, "keyed_append_t")
+    got = sorted(tuple(r) for r in spark.table("keyed_append_t").collect())
+    assert got == [(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, "c")]
+
+
+def test_unreadable_word_list_needs_a_fallback(spark, tmp_path):
+    from vigil.plans.common import stream_terms
+    with pytest.raises(Exception):
+        stream_terms(spark, str(tmp_path / "missing"))
+    assert stream_terms(spark, str(tmp_path / "missing"), fallback=["b", "a", "a"]) == ["a", "b"]

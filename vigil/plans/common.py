@@ -76,14 +76,25 @@ def _once_per_session(spark: SparkSession, folder: str, kind: str, compute):
     return _LEXICONS[key]
 
 
-def batch_terms(spark: SparkSession, folder: str) -> list[str]:
-    return list(_once_per_session(spark, folder, "batch",
-                                  lambda: collect_terms(batch_lexicon(spark, folder))))
+def _with_fallback(load, fallback: list[str] | None) -> list[str]:
+    """The loaded terms; an unreadable word list raises unless the caller
+    gives fallback terms."""
+    try:
+        return list(load())
+    except Exception:
+        if fallback is None:
+            raise
+        return sorted(set(fallback))
+
+
+def batch_terms(spark: SparkSession, folder: str, fallback: list[str] | None = None) -> list[str]:
+    return _with_fallback(lambda: _once_per_session(
+        spark, folder, "batch", lambda: collect_terms(batch_lexicon(spark, folder))), fallback)
 
 
-def stream_terms(spark: SparkSession, folder: str) -> list[str]:
-    return list(_once_per_session(spark, folder, "stream",
-                                  lambda: collect_terms(stream_lexicon(spark, folder))))
+def stream_terms(spark: SparkSession, folder: str, fallback: list[str] | None = None) -> list[str]:
+    return _with_fallback(lambda: _once_per_session(
+        spark, folder, "stream", lambda: collect_terms(stream_lexicon(spark, folder))), fallback)
 
 
 def tier_map(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -26,10 +26,12 @@ def read_csv(df_reader, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
-def day_of_field(value: Column, field: str, numeric_only: bool = False, parsed: Column | None = None) -> Column:
-    """``yyyyMMdd`` of a JSON epoch field; a missing or null field counts as
-    0, a value that is not a JSON object goes to the error bucket.
-    ``parsed`` is the value already parsed (see ``jsonv.with_parsed``)."""
+def day_of_field(value: Column, field: str, numeric_only: bool = False, parsed: Column | None = None,
+                 missing_to_error: bool = False) -> Column:
+    """``yyyyMMdd`` of a JSON epoch field; a value that is not a JSON object
+    goes to the error bucket.  A missing or null field counts as 0 (1970),
+    or goes to the error bucket with ``missing_to_error``.  ``parsed`` is the
+    value already parsed (see ``jsonv.with_parsed``)."""
     v = parsed if parsed is not None else jsonv.parse(value)
     f = jsonv.field(v, field)
     if numeric_only:
@@ -37,13 +39,17 @@ def day_of_field(value: Column, field: str, numeric_only: bool = False, parsed:
     else:
         epoch = F.coalesce(jsonv.whole_number(f), jsonv.digits_or_integer(f))
     day = ms_to_day_text(epoch_to_ms(F.coalesce(epoch, F.lit(0))))
-    return F.when(value.isNull() | ~jsonv.is_object(v, value), F.lit(ERROR_BUCKET)).otherwise(day)
+    bad = value.isNull() | ~jsonv.is_object(v, value)
+    if missing_to_error:
+        bad = bad | epoch.isNull()
+    return F.when(bad, F.lit(ERROR_BUCKET)).otherwise(day)
 
 
-def route_by_day(df: DataFrame, field: str, value_col: str = "value", numeric_only: bool = False) -> DataFrame:
+def route_by_day(df: DataFrame, field: str, value_col: str = "value", numeric_only: bool = False,
+                 missing_to_error: bool = False) -> DataFrame:
     """``(record_offset, day, line)``; a null value is an empty line."""
     p = jsonv.with_parsed(df.select("record_offset", value_col), value_col, "_rv")
-    day = day_of_field(F.col(value_col), field, numeric_only, parsed=F.col("_rv"))
+    day = day_of_field(F.col(value_col), field, numeric_only, parsed=F.col("_rv"), missing_to_error=missing_to_error)
     return p.select("record_offset", day.alias("day"), F.coalesce(F.col(value_col), F.lit("")).alias("line"))
 
 
