@@ -199,3 +199,13 @@ def test_matching_beyond_the_collect_bound_gives_the_same_hits(spark, sf0001):
     assert large == small
     assert rows_of(screening.match_terms_folded(spark, sf0001, max_terms=10)) == \
         rows_of(screening.match_terms_folded(spark, sf0001))
+
+
+def test_archive_files_hold_the_indexed_lines(spark, sf0001):
+    from collections import Counter
+    from vigil.streaming import archive
+    run = new_run_dir(spark, "test_archive")
+    rows = streams.log_archive_job(spark, sf0001, run=run).collect()
+    files_ = archive.read_day_archive(spark, f"{run}/archive").collect()
+    assert Counter((r["day"], r["line"]) for r in files_) == Counter((r["day"], r["line"]) for r in rows)
+    assert len({r["record_offset"] for r in rows}) == len(rows)

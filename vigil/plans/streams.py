@@ -81,9 +81,9 @@ def stream_table_sink(spark: SparkSession, folder: str) -> DataFrame:
     return mstream.read_blacklist(spark, sinks)
 
 
-def _replay(spark: SparkSession, folder: str, name: str, job: str) -> tuple[str, DataFrame]:
+def _replay(spark: SparkSession, folder: str, name: str, job: str, run: str | None = None) -> tuple[str, DataFrame]:
     allow_duplicate_json_keys(spark)
-    run = new_run_dir(spark, job)
+    run = run or new_run_dir(spark, job)
     src = _staged(spark, folder, name, run)
     return run, sources.file_topic(spark, src, 1)
 
@@ -115,16 +115,17 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, target)
 
 
-def log_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+def log_archive_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The log stream archived under day folders of each log's event time.
 
-    Returns the archived lines with their offsets; ``archive.read_day_archive``
-    reads the files themselves."""
-    run, s = _replay(spark, folder, "log_topic", "log_archive_job")
+    Returns each archived record's offset and the day folder the archive
+    put it in, with its line; ``archive.read_day_archive`` reads the files
+    under ``<run>/archive``."""
+    run, s = _replay(spark, folder, "log_topic", "log_archive_job", run)
     drain(archive.start_day_archive(s, f"{run}/archive", f"{run}/checkpoint", "ts", AVAILABLE_NOW))
-    from vigil.sinks.files import route_by_day
-    logs = read_table(spark, folder, "log_topic").where(F.col("value").isNotNull())
-    return route_by_day(logs, "ts", numeric_only=True)
+    index = archive.read_archive_index(spark, f"{run}/archive")
+    lines = read_table(spark, folder, "log_topic").select("record_offset", F.col("value").alias("line"))
+    return index.join(lines, "record_offset").select("record_offset", "day", "line")
 
 
 def rolling_text_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,12 +29,19 @@ def start_day_archive(stream: DataFrame, folder: str, checkpoint: str, field: st
                       trigger: dict | None = None, max_bytes: int = MAX_FILE_BYTES,
                       numeric_only: bool = True):
     """Archive non-null values as lines under ``day=yyyyMMdd`` folders of
-    the event-time field; unreadable values go to ``day=error_bucket``."""
+    the event-time field; unreadable values go to ``day=error_bucket``.
+    Each batch also records which day it gave each offset, in ``_index``."""
     routed = route_by_day(stream.where(F.col("value").isNotNull()), field, numeric_only=numeric_only)
 
     def batch(df, bid):
-        out = df.select("day", F.col("line").alias("value"))
-        with_retries(lambda: _write_text(out, f"{folder}/batch={bid}", max_bytes, "day"))
+        df = df.persist()
+        try:
+            out = df.select("day", F.col("line").alias("value"))
+            with_retries(lambda: _write_text(out, f"{folder}/batch={bid}", max_bytes, "day"))
+            index = df.select("record_offset", "day")
+            with_retries(lambda: index.write.mode("overwrite").parquet(f"{folder}/_index/batch={bid}"))
+        finally:
+            df.unpersist()
 
     w = routed.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": ROLL_INTERVAL})).start()
@@ -53,6 +60,12 @@ def start_rolling_text(stream: DataFrame, folder: str, checkpoint: str, trigger:
     return w.trigger(**(trigger or {"processingTime": ROLL_INTERVAL})).start()
 
 
+def read_archive_index(spark, folder: str) -> DataFrame:
+    """``(record_offset, day)`` of every archived record, as the batches
+    routed them."""
+    return spark.read.parquet(f"{folder}/_index")
+
+
 def read_day_archive(spark, folder: str) -> DataFrame:
     """Archived lines with their day folder."""
     return spark.read.option("recursiveFileLookup", "false").text(f"{folder}/batch=*/day=*") \
