@@ -108,7 +108,8 @@ def day_partitioned_sink(spark: SparkSession, folder: str, field: str = "ts") ->
     """Comment values written under day folders of their epoch field."""
     run = new_run_dir(spark, "day_partitioned_sink")
     allow_duplicate_json_keys(spark)
-    routed = files.route_by_day(read_table(spark, folder, "comment_topic"), field)
+    files.route_by_day(read_table(spark, folder, "comment_topic"), field).write.parquet(f"{run}/routed")
+    routed = spark.read.parquet(f"{run}/routed")
     files.write_day_partitioned(routed, f"{run}/days")
     return routed
 
