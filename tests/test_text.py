@@ -99,3 +99,15 @@ def test_epoch_units_and_days(spark):
     df = spark.createDataFrame([(1704067200,), (1704067200000,), (9999999999,), (10000000000,)], "v long")
     got = [r[0] for r in df.select(ms_to_day_text(epoch_to_ms(F.col("v")))).collect()]
     assert got == ["20240101", "20240101", "22861120", "19700426"]
+
+
+def test_repair_agrees_with_python_codecs_on_invalid_utf8(spark):
+    import pandas as pd
+
+    from vigil.functions.titles import _repairer
+    # Byte strings shown as Latin-1, made up for the test: a UTF-8 surrogate,
+    # an overlong form, valid UTF-8, a code point above U+10FFFF, stray bytes.
+    samples = ["\xed\xa0\x80", "\xc0\xaf", "\xe4\xb8\xad", "\xf4\x90\x80\x80", "a\xffb"]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    got = [r[0] for r in df.select(repair_encoding(F.col("t"))).collect()]
+    assert got == list(_repairer(("utf-8", "gbk", "gb2312"))(pd.Series(samples)))

@@ -49,12 +49,24 @@ def repair_encoding(text: Column, codecs: Sequence[str] = DEFAULT_CODECS) -> Col
     """Re-read text whose bytes were shown as Latin-1.
 
     Text with a character above U+00FF is already decoded and is kept, and
-    plain ASCII decodes to itself, so only the remaining rows are sent to
-    the Python worker; the rest travel as nulls.
+    plain ASCII decodes to itself.  When UTF-8 comes first, that step runs
+    in the JVM (Latin-1 bytes validated as UTF-8); only the rows it rejects
+    are sent to the Python worker for the other codecs, and the rest travel
+    as nulls.
     """
     suspect = text.rlike(r"[\x{80}-\x{FF}]") & ~text.rlike(r"[^\x{00}-\x{FF}]")
-    udf = F.pandas_udf(_repairer(codecs), "string")
-    return F.when(suspect, udf(F.when(suspect, text))).otherwise(text)
+    codecs = tuple(codecs)
+    if codecs and codecs[0].lower().replace("_", "-") in ("utf-8", "utf8"):
+        utf8 = F.try_validate_utf8(F.encode(F.when(suspect, text), "ISO-8859-1").cast("string"))
+        rest = codecs[1:]
+    else:
+        utf8, rest = F.lit(None).cast("string"), codecs
+    if not rest:
+        return F.when(suspect & utf8.isNotNull(), utf8).otherwise(text)
+    needs_python = suspect & utf8.isNull()
+    udf = F.pandas_udf(_repairer(rest), "string")
+    return (F.when(~suspect, text).when(utf8.isNotNull(), utf8)
+            .otherwise(udf(F.when(needs_python, text))))
 
 
 def split_title(text: Column, repaired: Column | None = None) -> Column:
