@@ -111,3 +111,11 @@ def test_repair_agrees_with_python_codecs_on_invalid_utf8(spark):
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     got = [r[0] for r in df.select(repair_encoding(F.col("t"))).collect()]
     assert got == list(_repairer(("utf-8", "gbk", "gb2312"))(pd.Series(samples)))
+
+
+def test_large_lexicon_travels_as_a_broadcast(spark):
+    # Terms made up for the test: 25,000 numbered tokens plus two real ones.
+    terms = [f"t{i:05d}x" for i in range(25_000)] + ["needle", "edl"]
+    df = spark.createDataFrame([("a needle and t00042x",), ("none here",), (None,)], "t string")
+    got = [r[0] for r in df.select(hits(F.col("t"), terms, "automaton", spark)).collect()]
+    assert got == [["edl", "needle", "t00042x"], [], []]
