@@ -80,3 +80,18 @@ def test_unreadable_word_list_needs_a_fallback(spark, tmp_path):
     with pytest.raises(Exception):
         stream_terms(spark, str(tmp_path / "missing"))
     assert stream_terms(spark, str(tmp_path / "missing"), fallback=["b", "a", "a"]) == ["a", "b"]
+
+
+def test_absent_enhanced_table_is_created_with_defaults(spark):
+    run = new_run_dir(spark, "test_ensure")
+    cols = {"has_sensitive_content": ("INT", "0"), "sensitive_words": ("STRING", None),
+            "violation_handled": ("BOOLEAN", "false")}
+    base = "line_id bigint, order_id string"
+    assert tables.ensure_table(spark, "ensure_t1", f"{run}/t", base, cols) == list(cols)
+    assert spark.table("ensure_t1").count() == 0
+    assert tables.ensure_table(spark, "ensure_t1", f"{run}/t", base, cols) == []
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], base)
+    tables.append_with_ids(rows, "ensure", f"{run}/t", table="ensure_t1")
+    got = sorted((r["line_id"], r["id"], r["has_sensitive_content"], r["violation_handled"], r["created_time"] is not None)
+                 for r in spark.table("ensure_t1").collect())
+    assert got == [(1, 1, 0, False, True), (2, 2, 0, False, True)]

@@ -90,8 +90,8 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
                                              "product_name", "ds")
     t = _create_like(spark, base, "enhanced", f"{run}/enhanced")
     tables.append(base, t)
-    tables.ensure_columns(spark, t, MODERATION_COLUMNS)
-    tables.ensure_columns(spark, t, MODERATION_COLUMNS)
+    tables.ensure_table(spark, t, f"{run}/enhanced", base.schema, MODERATION_COLUMNS)
+    tables.ensure_table(spark, t, f"{run}/enhanced", base.schema, MODERATION_COLUMNS)
     return spark.table(t)
 
 
