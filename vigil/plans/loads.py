@@ -45,10 +45,21 @@ def _create_like(spark: SparkSession, df: DataFrame, prefix: str, location: str,
     return name
 
 
-def table_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized order lines appended to an empty order table."""
-    run = new_run_dir(spark, "table_append")
+def table_append(spark: SparkSession, folder: str, jdbc_url: str | None = None, jdbc_table: str = "orders",
+                 jdbc_properties: dict[str, str] | None = None, batch_size: int = 1000) -> DataFrame:
+    """Normalized order lines appended to an empty order table.
+
+    By default the table is a Parquet catalog table, whose append commits as
+    one job; with ``jdbc_url`` the rows go to a database table in statements
+    of ``batch_size`` rows and are read back from it."""
     rows = ops.normalize_orders(order_lines(spark, folder))
+    if jdbc_url:
+        tables.jdbc_append(rows, jdbc_url, jdbc_table, jdbc_properties, batch_size)
+        stored = spark.read.jdbc(jdbc_url, jdbc_table, properties=dict(jdbc_properties or {}))
+        return stored.select("line_id", "order_id", "user_id", "product_id", "sale_num", "sale_amount",
+                             "total_amount", "product_name", "is_online_sales", "recommendations_product_ids",
+                             "ds", "ts")
+    run = new_run_dir(spark, "table_append")
     t = _create_like(spark, rows, "orders", f"{run}/orders")
     tables.append(rows, t)
     return spark.table(t).select("line_id", "order_id", "user_id", "product_id", "sale_num", "sale_amount",
