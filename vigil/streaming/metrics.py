@@ -35,10 +35,22 @@ def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.02) -> D
     return agg.select(day.alias("day"), "w.start", "log_type", "views", "users_estimate")
 
 
+def state_partitions(spark) -> int:
+    """State partitions for a new stateful query: the session's shuffle
+    partitions, but no more than twice the cores, since each partition keeps
+    its own state store open and commits it every micro-batch."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
 def start_page_views(stream: DataFrame, folder: str, checkpoint: str, delay: str = "4 days",
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, partitions: int | None = None):
     """Run :func:`page_views` in update mode; each batch's changed windows
-    are written under its batch id, so the latest row per window is final."""
+    are written under its batch id, so the latest row per window is final.
+
+    The number of state partitions is fixed in the checkpoint when it is
+    first created (``partitions``, by default :func:`state_partitions`); a
+    restart keeps the checkpoint's number."""
     spark = stream.sparkSession
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
@@ -52,7 +64,14 @@ def start_page_views(stream: DataFrame, folder: str, checkpoint: str, delay: str
                      .parquet(f"{folder}/batch_id={bid}"))
 
     w = out.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    w = w.trigger(**(trigger or {"processingTime": "1 minute"}))
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_page_views(spark, folder: str) -> DataFrame:
