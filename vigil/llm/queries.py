@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, decontaminate, language_id, near_duplicates, surrogates, top_k, toxicity, url_filter, warc
+from vigil.llm import bpe, decontaminate, language_id, near_duplicates, repeats, surrogates, top_k, toxicity, url_filter, warc
 from vigil.session import new_run_dir
 from vigil.tables import read_table
 
@@ -95,3 +95,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language_id.learn_profiles(documents.where(_remainder(4) != 2))
     return language_id.identify_language(documents, profiles).select(
         "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the 50-byte strings that earlier documents hold."""
+    done = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
