@@ -59,10 +59,9 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     """The registers of a non-empty set."""
     seeds = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
     least = np.full(REGISTERS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start:start + 4096]
-        for i in range(REGISTERS):
-            least[i] = min(least[i], ((part ^ seeds[i]) * (seeds[i] | np.uint64(1))).min())
+    for start in range(0, len(shingles), 256):  # a matrix that fits the processor's cache
+        hashes = (shingles[start:start + 256] ^ seeds[:, None]) * (seeds[:, None] | np.uint64(1))
+        np.minimum(least, hashes.min(axis=1), out=least)
     uniform = (least.astype(np.float64) + 0.5) / 2.0**64
     exponential = -np.log1p(-np.minimum(uniform, 1 - 1e-16)) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(SCALE)), 0, 65535).astype(np.uint16)

@@ -101,4 +101,4 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from every document the 50-byte strings that earlier documents hold."""
     done = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

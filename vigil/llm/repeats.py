@@ -150,8 +150,8 @@ def _split(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarr
 
 
 def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id, ``n_bytes``, ``kept`` (the remaining bytes) and
-    ``spans`` (start and end of each removed run, in bytes of the input).
+    """One row per document: id, ``n_bytes``, ``kept`` (the remaining bytes),
+    and ``starts`` and ``ends`` of the removed runs, in bytes of the input.
 
     Strings are judged on the input, and overlaps count.  A null text is empty.
     A document without an id keeps its text.  Rows that share an id count as one
@@ -163,7 +163,7 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
     buckets = max(1, -(-total // BUCKET_BYTES))
 
     def anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [entries_of(int(i), np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8))
                      for i, t in zip(batch["id"], batch["text"])]
             entries = np.concatenate([np.zeros(0, ENTRY), *found])
@@ -197,9 +197,11 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
     joined = rows.join(found, "id", "left")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for i, t, parts in zip(batch["id"], batch["text"], batch["open"]):
+                if t is None:
+                    continue
                 raw = t.encode("utf-8", "surrogatepass")
                 for start, count, key in np.frombuffer(b"".join(parts), OPEN).tolist():
                     out.append((int(key % buckets), key - (1 << 63), int(i), start, raw[start:start + count + LENGTH - 1]))
@@ -209,32 +211,40 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
         for g in _groups(batches, "anchor", 50_000):
             g = g[g["stretch"].map(len) >= LENGTH]
             if len(g):
-                out = [(i, s + a, e - a) for i, s, hit in zip(g["id"], g["start"], settle(g["id"].to_numpy(), g["anchor"].to_numpy(), list(g["stretch"])))
-                       for a, e in zip(*map(np.ndarray.tolist, runs(hit)))]
-                yield pd.DataFrame(out, columns=["id", "start", "count"])
+                hits = settle(g["id"].to_numpy(), g["anchor"].to_numpy(), list(g["stretch"]))
+                out = [(i, np.array([(s + a, e - a) for a, e in zip(*map(np.ndarray.tolist, runs(hit)))], SPAN).tobytes())
+                       for i, s, hit in zip(g["id"], g["start"], hits) if hit.any()]
+                yield pd.DataFrame(out, columns=["id", "more"])
 
-    settled = (joined.where("text is not null and size(open) > 0").select("id", "text", "open")
+    # other texts are blanked, not filtered out, so that both joins read one shuffle of the documents
+    settled = (joined.select("id", F.when(F.size("open") > 0, F.col("text")).alias("text"), "open")
                .mapInPandas(fetch, "bucket int, anchor long, id long, start int, stretch binary")
                .repartition(buckets, "anchor").sortWithinPartitions("anchor", "id", "start")
-               .mapInPandas(compare, "id long, start int, count int").groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("more")))
+               .mapInPandas(compare, "id long, more binary").groupBy("id").agg(F.collect_list("more").alias("more")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for i, t, gone, more in zip(batch["id"], batch["text"], batch["gone"], batch["more"]):
                 data = np.frombuffer((t or "").encode("utf-8", "surrogatepass"), np.uint8)
-                spans = np.frombuffer(b"".join(gone) if gone is not None else b"", SPAN)
-                pairs = [(m["start"], m["count"]) for m in more] if more is not None else []
-                start = np.concatenate((spans["start"], np.array([p[0] for p in pairs], np.int64))).astype(np.int64)
-                end = start + np.concatenate((spans["count"], np.array([p[1] for p in pairs], np.int64))).astype(np.int64) + LENGTH - 1
+                spans = np.frombuffer(b"".join([*(gone if gone is not None else []), *(more if more is not None else [])]), SPAN)
+                start = spans["start"].astype(np.int64)
+                end = start + spans["count"] + LENGTH - 1
                 fits = end <= len(data)
                 depth = np.bincount(start[fits], minlength=len(data) + 1) - np.bincount(end[fits], minlength=len(data) + 1)
                 removed = np.cumsum(depth)[:len(data)] > 0
-                out.append((i, len(data), data[~removed].tobytes(), [{"start": a, "end": b} for a, b in zip(*map(np.ndarray.tolist, runs(removed)))]))
-            yield pd.DataFrame(out, columns=["id", "n_bytes", "kept", "spans"]).astype({"id": "Int64"})
+                out.append((i, len(data), data[~removed].tobytes(), *runs(removed)))
+            yield pd.DataFrame(out, columns=["id", "n_bytes", "kept", "starts", "ends"]).astype({"id": "Int64"})
 
     return (joined.select("id", "text", "gone").join(settled, "id", "left")
-            .mapInPandas(cut, "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>").withColumnRenamed("id", id))
+            .mapInPandas(cut, "id long, n_bytes long, kept binary, starts array<long>, ends array<long>").withColumnRenamed("id", id))
+
+
+def _slices(batches: Iterator[pd.DataFrame], characters: int = 4 << 20) -> Iterator[pd.DataFrame]:
+    """Batches cut into pieces of about so much text, or of one longer text."""
+    for batch in batches:
+        piece = batch["text"].str.len().fillna(0).to_numpy().astype(np.int64).cumsum() // characters
+        yield from (part for _, part in batch.groupby(piece, sort=False))
 
 
 def _groups(batches: Iterator[pd.DataFrame], key: str, least: int = 0) -> Iterator[pd.DataFrame]:
