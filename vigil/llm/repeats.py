@@ -103,6 +103,14 @@ def settle(docs: np.ndarray, anchors: np.ndarray, texts: list[bytes]) -> list[np
     counts, begins = lengths - LENGTH + 1, np.cumsum(lengths) - lengths
     owner = np.repeat(np.arange(len(texts)), counts)
     starts = begins[owner] + np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    hits = np.zeros(len(owner), bool)
+    group = np.cumsum(np.concatenate(([0], anchors[1:] != anchors[:-1])))[owner]
+    # only strings whose hash comes twice can have a partner, and only they are sorted
+    _, kind, often = np.unique(substring_hashes(prefix, starts, starts + LENGTH), return_inverse=True, return_counts=True)
+    live = np.flatnonzero(often[kind] > 1)
+    if not len(live):
+        return np.split(hits, np.cumsum(counts)[:-1])
+    owner, starts, group = owner[live], starts[live], group[live]
 
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common start of two suffixes, up to LENGTH."""
@@ -119,7 +127,6 @@ def settle(docs: np.ndarray, anchors: np.ndarray, texts: list[bytes]) -> list[np
         inside = np.minimum(length, LENGTH - 1)
         return np.where(length == LENGTH, 0, np.sign(data[a + inside].astype(np.int64) - data[b + inside]))
 
-    group = np.cumsum(np.concatenate(([0], anchors[1:] != anchors[:-1])))[owner]
     order = sort_suffixes(np.bincount(group), compare)
     a, b = order[:-1], order[1:]
     equal = group[a] == group[b]
@@ -130,7 +137,8 @@ def settle(docs: np.ndarray, anchors: np.ndarray, texts: list[bytes]) -> list[np
     alike[order] = np.cumsum(np.concatenate(([0], ~equal)))
     least = np.full(int(alike.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, alike, docs[owner])
-    return np.split(least[alike] < docs[owner], np.cumsum(counts)[:-1])
+    hits[live] = least[alike] < docs[owner]
+    return np.split(hits, np.cumsum(counts)[:-1])
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
