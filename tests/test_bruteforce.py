@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from vigil.functions import titles
 from vigil.plans import catalog, comments, devices, keyed, lexicons, screening
 
 
@@ -153,34 +155,35 @@ def repair(t):
     return t
 
 
+def cut_before(text, first, last):
+    """Two parts of a text, the second from its first character in a range on."""
+    place = min((i for i, c in enumerate(text) if first <= c <= last), default=len(text))
+    return text[:place], text[place:]
+
+
 def split_strict(desc):
-    if desc is None or not desc.strip():
-        return ("", "", "", desc)
-    t = repair(desc)
-    m = re.match(rf"^([^丨]+)丨([^{HAN}\n]*)([{HAN}][^\n]*)\n?$", t)
-    if m:
-        return (m.group(1).strip(), m.group(2).strip(), m.group(3).strip(), t)
-    f = re.search(rf"[{HAN}]", t)
-    if f:
-        return ("", t[:f.start()].strip(), t[f.start():].strip(), t)
-    return ("", t, "", t)
+    if not (desc or "").strip():
+        return "", "", "", desc
+    full = repair(desc)
+    brand, tail = cut_before(full, "丨", "丨")
+    english, chinese = cut_before(tail[1:], "一", "龥")
+    if brand and chinese and "\n" not in chinese[:-1]:
+        return brand.strip(), english.strip(), chinese.strip(), full
+    english, chinese = cut_before(full, "一", "龥")
+    return "", english.strip() if chinese else full, chinese.strip(), full
 
 
 def split_lenient(desc):
-    if not desc:
-        return ("", "", "")
-    t = desc.strip()
-    if "丨" in t:
-        brand, rest = t.split("丨", 1)
-        rest = rest.strip()
-        m = re.match(rf"^([^{HAN}]*)(.*)$", rest)
-        if m:
-            return (brand.strip(), m.group(1).strip(), m.group(2).strip())
-        return (brand.strip(), rest, "")
-    for i, ch in enumerate(t):
-        if "一" <= ch <= "鿿":
-            return ("", t[:i].strip(), t[i:].strip())
-    return ("", t, "")
+    brand, tail = cut_before((desc or "").strip(), "丨", "丨")
+    english, chinese = cut_before(tail[1:].strip(), "一", "龥") if tail else cut_before(brand, "一", "鿿")
+    return brand.strip() if tail else "", english.strip(), chinese.strip()
+
+
+@pytest.mark.parametrize("title", ["😀 shoe 女士 T恤", "a丨😀 go 女士", "a丨b 女\n", "a丨b 女\nx", "a丨b\nc 女", "丨女", "a丨b", " \n女", "plain "])
+def test_title_splits_of_odd_titles(spark, title):
+    row = spark.createDataFrame([(title,)], "t string").select(
+        titles.split_title(F.col("t")).alias("s"), titles.split_title_lenient(F.col("t")).alias("l")).first()
+    assert tuple(row["s"]) == split_strict(title) and tuple(row["l"]) == split_lenient(title)
 
 
 def test_titles(spark, folder):

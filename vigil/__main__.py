@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     mod.add_argument("--out", required=True, help="shared folder for outputs, console lines and the blacklist")
     mod.add_argument("--checkpoint", required=True)
     mod.add_argument("--trigger", default="1 second")
-    mod.add_argument("--max-rows-per-batch", type=int, default=100)
+    mod.add_argument("--max-rows-per-batch", type=int, default=None)
     args = ap.parse_args(argv)
 
     from vigil.jobs import catalogue

@@ -14,17 +14,26 @@ from pyspark.sql import functions as F
 
 SECONDS_LIMIT = 10_000_000_000
 MS_PER_DAY = 86_400_000
+# Epoch milliseconds of the years 1 to 9999; a value outside is no event time.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def usable_ms(ms: Column) -> Column:
+    """Epoch milliseconds, NULL where they lie outside the years 1 to 9999."""
+    ms = ms.try_cast("long")
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def epoch_to_ms(v: Column) -> Column:
-    """Seconds below ten billion become milliseconds; larger values already are."""
-    v = v.cast("long")
-    return F.when(v < SECONDS_LIMIT, v * 1000).otherwise(v)
+    """Seconds below ten billion become milliseconds; larger values already are.
+    A value that gives no usable time is NULL."""
+    v = v.try_cast("long")
+    return usable_ms(F.when(v < SECONDS_LIMIT, F.try_multiply(v, F.lit(1000))).otherwise(v))
 
 
 def ms_to_date(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(usable_ms(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def ms_to_day_text(ms: Column) -> Column:
@@ -42,4 +51,4 @@ def seconds_to_local_text(seconds: Column, offset_hours: int = 8,
 
 
 def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms.cast("long"))
+    return F.timestamp_millis(usable_ms(ms))

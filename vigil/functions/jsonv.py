@@ -11,8 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+END_MARK = "end of text 5f0c7a"
+
+
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The variant of a text that is one JSON value and nothing else, else NULL.
+
+    The parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first element of a list whose second is a mark:
+    anything between the value and the end breaks the list, closes it early or
+    takes the mark's place."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    only = F.transform(F.array(listed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == END_MARK, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(only, F.lit(0))
 
 
 def with_parsed(df, text_col: str, out: str = "_v"):

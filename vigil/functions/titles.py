@@ -69,52 +69,42 @@ def repair_encoding(text: Column, codecs: Sequence[str] = DEFAULT_CODECS) -> Col
             .otherwise(udf(F.when(needs_python, text))))
 
 
+def _at_first(text: Column, characters: str) -> tuple[Column, Column]:
+    """The text before its first character of a class, and the text from it on."""
+    before = F.regexp_extract(text, f"^[^{characters}]*", 0)
+    return before, F.substring(text, F.length(before) + 1, F.length(text))
+
+
 def split_title(text: Column, repaired: Column | None = None) -> Column:
     """Strict split after encoding repair.
 
-    Returns ``struct<brand, english_name, chinese_name, full_text>``.  The
-    separator is itself in the Han range, so a title without Han text after
-    the separator loses its brand (``acme丨Go Far`` gives '', acme, 丨Go Far).
+    Returns ``struct<brand, english_name, chinese_name, full_text>``.  A brand
+    needs Han text after the separator, with no line feed but a last one.  The
+    separator is itself in the Han range, so without such text it starts the
+    Chinese part (``acme丨Go Far`` gives '', acme, 丨Go Far).
     """
     t = repaired if repaired is not None else repair_encoding(text)
-    pattern = rf"^([^{SEPARATOR}]+){SEPARATOR}([^{HAN}\n]*)([{HAN}][^\n]*)\n?$"
-    matched = t.rlike(pattern)
-    first_han = F.regexp_instr(t, F.lit(f"[{HAN}]"))
-    empty = F.lit("")
-    blank = text.isNull() | (ustrip(text) == "")
-    brand = F.when(blank, empty).when(matched, ustrip(F.regexp_extract(t, pattern, 1))).otherwise(empty)
-    english = (F.when(blank, empty)
-               .when(matched, ustrip(F.regexp_extract(t, pattern, 2)))
-               .when(first_han > 0, ustrip(F.substring(t, F.lit(1), first_han - 1)))
-               .otherwise(t))
-    chinese = (F.when(blank, empty)
-               .when(matched, ustrip(F.regexp_extract(t, pattern, 3)))
-               .when(first_han > 0, ustrip(F.substring(t, first_han, F.length(t))))
-               .otherwise(empty))
-    return F.struct(brand.alias("brand"), english.alias("english_name"),
-                    chinese.alias("chinese_name"),
-                    F.when(blank, text).otherwise(t).alias("full_text"))
+    brand, tail = _at_first(t, SEPARATOR)
+    english, chinese = _at_first(F.substring(tail, F.lit(2), F.length(tail)), HAN)
+    plain_english, plain_chinese = _at_first(t, HAN)
+    branded = (brand != "") & (chinese != "") & ~F.substring(chinese, F.lit(1), F.length(chinese) - 1).contains("\n")
+    blank, empty = text.isNull() | (ustrip(text) == ""), F.lit("")
+    return F.struct(
+        F.when(~blank & branded, ustrip(brand)).otherwise(empty).alias("brand"),
+        F.when(blank, empty).when(branded, ustrip(english)).when(plain_chinese != "", ustrip(plain_english)).otherwise(t).alias("english_name"),
+        F.when(blank, empty).when(branded, ustrip(chinese)).otherwise(ustrip(plain_chinese)).alias("chinese_name"),
+        F.when(blank, text).otherwise(t).alias("full_text"))
 
 
 def split_title_lenient(text: Column) -> Column:
     """Split at the first separator first, so the brand survives without Han
     text; no encoding repair.  Returns ``struct<brand, english_name, chinese_name>``."""
-    empty = F.lit("")
-    t = ustrip(text)
-    has_sep = F.instr(t, SEPARATOR) > 0
-    brand = ustrip(F.substring_index(t, SEPARATOR, 1))
-    rest = ustrip(F.substring(t, F.instr(t, SEPARATOR) + 1, F.length(t)))
-    run = F.regexp_extract(rest, rf"^([^{HAN}]*)", 1)
-    remainder = F.substring(rest, F.length(run) + 1, F.length(rest))
-    one_line = ~remainder.contains("\n")
-    sep_english = F.when(one_line, ustrip(run)).otherwise(rest)
-    sep_chinese = F.when(one_line, ustrip(remainder)).otherwise(empty)
-    first_wide = F.regexp_instr(t, F.lit(f"[{HAN_WIDE}]"))
-    plain_english = F.when(first_wide > 0, ustrip(F.substring(t, F.lit(1), first_wide - 1))).otherwise(t)
-    plain_chinese = F.when(first_wide > 0, ustrip(F.substring(t, first_wide, F.length(t)))).otherwise(empty)
-    blank = text.isNull() | (text == "")
+    t = ustrip(F.coalesce(text, F.lit("")))
+    brand, tail = _at_first(t, SEPARATOR)
+    english, chinese = _at_first(ustrip(F.substring(tail, F.lit(2), F.length(tail))), HAN)
+    plain_english, plain_chinese = _at_first(t, HAN_WIDE)
+    separated = tail != ""
     return F.struct(
-        F.when(blank, empty).when(has_sep, brand).otherwise(empty).alias("brand"),
-        F.when(blank, empty).when(has_sep, sep_english).otherwise(plain_english).alias("english_name"),
-        F.when(blank, empty).when(has_sep, sep_chinese).otherwise(plain_chinese).alias("chinese_name"),
-    )
+        F.when(separated, ustrip(brand)).otherwise(F.lit("")).alias("brand"),
+        F.when(separated, ustrip(english)).otherwise(ustrip(plain_english)).alias("english_name"),
+        F.when(separated, ustrip(chinese)).otherwise(ustrip(plain_chinese)).alias("chinese_name"))

@@ -28,11 +28,12 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 # Offset ranges a stored topic is replayed in: each becomes one micro-batch.
-REPLAY_FILES = 2
+REPLAY_RANGES = 4
 
 
-def _staged(spark: SparkSession, folder: str, name: str, run: str, files: int = REPLAY_FILES) -> str:
-    return sources.stage_topic(read_table(spark, folder, name), f"{run}/source", files)
+def _staged(spark: SparkSession, folder: str, name: str, run: str, ranges: int = REPLAY_RANGES) -> int:
+    """Files of each range of a topic staged under ``<run>/source``."""
+    return sources.stage_topic(read_table(spark, folder, name), f"{run}/source", ranges)
 
 
 def _sinks(run: str) -> mstream.ModerationSinks:
@@ -41,18 +42,18 @@ def _sinks(run: str) -> mstream.ModerationSinks:
                                    blacklist_location=f"{run}/blacklist", console=f"{run}/console")
 
 
-def _run_moderation(spark: SparkSession, folder: str, job: str, files: int = REPLAY_FILES,
+def _run_moderation(spark: SparkSession, folder: str, job: str, ranges: int = REPLAY_RANGES,
                     stop_after: list[int] | None = None) -> tuple[str, mstream.ModerationSinks]:
     run = new_run_dir(spark, job)
-    src = _staged(spark, folder, "comment_topic", run, files)
+    files = _staged(spark, folder, "comment_topic", run, ranges)
     terms = stream_terms(spark, folder)
     sinks = _sinks(run)
     checkpoint = f"{run}/checkpoint"
     for n in stop_after or []:
-        q = mstream.start(sources.file_topic(spark, src, 1), terms, sinks, checkpoint,
+        q = mstream.start(sources.file_topic(spark, f"{run}/source", files), terms, sinks, checkpoint,
                           trigger={"processingTime": "100 milliseconds"})
         stop_after_batches(q, n)
-    q = mstream.start(sources.file_topic(spark, src, 1), terms, sinks, checkpoint, trigger=AVAILABLE_NOW)
+    q = mstream.start(sources.file_topic(spark, f"{run}/source", files), terms, sinks, checkpoint, trigger=AVAILABLE_NOW)
     drain(q)
     return run, sinks
 
@@ -65,7 +66,7 @@ def moderation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpointed_query(spark: SparkSession, folder: str) -> DataFrame:
     """The moderation stream stopped twice and resumed from its checkpoint."""
-    _, sinks = _run_moderation(spark, folder, "checkpointed_query", files=6, stop_after=[1, 2])
+    _, sinks = _run_moderation(spark, folder, "checkpointed_query", ranges=6, stop_after=[1, 2])
     return mstream.read_output(spark, sinks)
 
 
@@ -84,8 +85,8 @@ def stream_table_sink(spark: SparkSession, folder: str) -> DataFrame:
 def _replay(spark: SparkSession, folder: str, name: str, job: str, run: str | None = None) -> tuple[str, DataFrame]:
     allow_duplicate_json_keys(spark)
     run = run or new_run_dir(spark, job)
-    src = _staged(spark, folder, name, run)
-    return run, sources.file_topic(spark, src, 1)
+    files = _staged(spark, folder, name, run)
+    return run, sources.file_topic(spark, f"{run}/source", files)
 
 
 def _collect_stream(stream: DataFrame, run: str) -> DataFrame:
@@ -148,8 +149,8 @@ def _time_records(spark: SparkSession, folder: str, source: str, job: str) -> tu
     t = read_table(spark, folder, "time_records").where(F.col("source") == source)
     t = t.select("record_offset", F.lit(0).alias("topic_partition"),
                  F.lit(None).cast("timestamp").alias("arrival_ts"), "value")
-    src = sources.stage_topic(t, f"{run}/source", 2)
-    return run, sources.file_topic(spark, src, 1)
+    files = sources.stage_topic(t, f"{run}/source", REPLAY_RANGES)
+    return run, sources.file_topic(spark, f"{run}/source", files)
 
 
 def _watermarked(spark, folder, source, job, event_time, delay):

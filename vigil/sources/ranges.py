@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,9 @@ class CursorStore:
     def load(self) -> int:
         try:
             row = self.spark.read.parquet(self.folder).agg(F.max("cursor").alias("c")).collect()[0]
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.start
         return self.start if row["c"] is None else int(row["c"])
 

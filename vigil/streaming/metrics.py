@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import jsonv
-from vigil.functions.epoch import epoch_to_ms
+from vigil.functions.epoch import epoch_to_ms, ms_to_timestamp
 from vigil.streaming.runner import with_retries
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.02) -> DataFrame:
+def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.01) -> DataFrame:
     """Views and approximate distinct users per daily UTC window and page type.
 
     Logs are deduplicated by ``log_id`` within the watermark, so state for
@@ -25,7 +25,7 @@ def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.02) -> D
         jsonv.text_at(v, "$.log_id").alias("log_id"),
         jsonv.text_at(v, "$.log_type").alias("log_type"),
         jsonv.text_at(v, "$.user_id").alias("user_id"),
-        F.timestamp_millis(epoch_to_ms(jsonv.whole_number(jsonv.field(v, "ts")))).alias("event_time"),
+        ms_to_timestamp(epoch_to_ms(jsonv.whole_number(jsonv.field(v, "ts")))).alias("event_time"),
         jsonv.is_object(v, F.col("value")).alias("_obj"),
     ).where(F.col("_obj") & F.col("log_id").isNotNull() & F.col("event_time").isNotNull()).drop("_obj")
     logs = logs.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["log_id"])

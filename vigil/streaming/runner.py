@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def with_retries(action: Callable[[], None], attempts: int = 3, backoff_s: float = 0.5) -> None:
-    """Run a write, retrying a failure up to ``attempts`` times in all."""
-    for i in range(attempts):
+def with_retries(action: Callable[[], None], retries: int = 3, backoff_s: float = 0.5) -> None:
+    """Run a write, retrying a failure up to ``retries`` times."""
+    for i in range(retries + 1):
         try:
             action()
             return
         except Exception:
-            if i == attempts - 1:
+            if i == retries:
                 raise
             time.sleep(backoff_s * (2 ** i))
 

@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 TOPIC_SCHEMA = "record_offset bigint, topic_partition int, arrival_ts timestamp, value string"
 
 
-def stage_topic(topic_table: DataFrame, folder: str, files: int = 4) -> str:
-    """Write a stored topic into ``files`` offset ranges, one write per range.
+#: Rows of a staged file; a range of more rows is written as several files of at least so many.
+ROWS_PER_FILE = 100_000
+
+
+def stage_topic(topic_table: DataFrame, folder: str, ranges: int = 4) -> int:
+    """Write a stored topic into offset ranges and return the number of files of each.
+
+    A replay must take that many files per micro-batch, so that a range is
+    never spread over several batches: a later part could move the watermark
+    past rows of an earlier one.
 
     The file stream source replays files in modification-time order, so
     each range is written after the previous one: a replay then sees offsets
@@ -24,8 +32,9 @@ def stage_topic(topic_table: DataFrame, folder: str, files: int = 4) -> str:
     advance as they would on the live topic.
     """
     t = topic_table.select("record_offset", "topic_partition", "arrival_ts", "value")
-    qs = [i / files for i in range(1, files)]
+    qs = [i / ranges for i in range(1, ranges)]
     bounds = t.agg(F.percentile_approx("record_offset", qs, 10000).alias("b")).collect()[0]["b"] if qs else []
+    files = max(1, t.count() // max(1, ranges) // ROWS_PER_FILE)
     edges = [None, *sorted(set(bounds or [])), None]
     for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
         part = t
@@ -33,8 +42,8 @@ def stage_topic(topic_table: DataFrame, folder: str, files: int = 4) -> str:
             part = part.where(F.col("record_offset") > lo)
         if hi is not None:
             part = part.where(F.col("record_offset") <= hi)
-        part.sortWithinPartitions("record_offset").write.mode("overwrite" if i == 0 else "append").parquet(folder)
-    return folder
+        (part.coalesce(1) if files == 1 else part.repartition(files)).sortWithinPartitions("record_offset").write.mode("overwrite" if i == 0 else "append").parquet(folder)
+    return files
 
 
 def file_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -56,7 +65,7 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "
     """
     r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("subscribe", topic).option("startingOffsets", starting)
-         .option("failOnDataLoss", "false"))
+         .option("failOnDataLoss", "true"))
     if group_prefix:
         r = r.option("groupIdPrefix", group_prefix)
     if max_rows_per_batch:
