@@ -11,7 +11,7 @@ import tiktoken
 
 from pyspark.sql import functions as F
 
-from vigil.llm import (bpe, components, decontaminate, language_id, near_duplicates, queries, repeats, surrogates, top_k, toxicity,
+from vigil.llm import (bpe, components, decontaminate, language_id, near_duplicates, queries, repeats, samples, surrogates, top_k, toxicity,
                        url_filter, warc)
 from vigil.session import new_run_dir
 
@@ -192,3 +192,11 @@ def test_language_of_held_out_texts(spark, data_dir):
     profiles = language_id.learn_profiles(docs)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !"), (4, "é")], "doc_id long, text string")
     assert [r["lang_pred"] == "und" for r in language_id.identify_language(odd, profiles).orderBy("doc_id").collect()] == [True, True, True, False]
+
+
+def test_samples_are_bounded_and_whole_for_rare_labels(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 30, 'rare', 'common') AS label")
+    rows = rows.unionByName(rows.where("id = 100").crossJoin(spark.range(9000).select()))  # one id holds a third of the rows
+    got = samples.sample_per_label(rows.unionByName(spark.sql("SELECT NULL AS id, 'common' AS label")), 200)
+    assert {r["label"]: (r["n"], r["d"]) for r in got.groupBy("label").agg(
+        F.count("*").alias("n"), F.count_distinct("id").alias("d")).collect()} == {"rare": (30, 30), "common": (200, 200)}

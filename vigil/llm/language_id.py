@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.samples import sample_per_label
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 #: Texts read to learn one language.
@@ -95,10 +97,8 @@ def learn_profiles(texts: DataFrame, id: str = "doc_id", text: str = "text", lab
     Rows without id, text or label are passed over.  The chosen ids are
     broadcast: they are at most ``per_language`` for each label."""
     spark = texts.sparkSession
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     rows = texts.select(F.col(id).alias("id"), F.col(label).alias("label"), F.col(text).alias("text"))
-    chosen = (rows.select("id", "label").dropna().withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("id").distinct())
+    chosen = sample_per_label(rows, per_language).select("id").distinct()
     letters = spark.sparkContext.broadcast(letter_table())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,9 +22,11 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.samples import sample_per_label
+
 #: Labelled texts read for each of the two labels.
 SAMPLE_PER_LABEL = 2000
 ENTRY_LENGTHS = range(4, 11)
@@ -104,10 +106,8 @@ def learn_lexicon(texts: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     lexicon is empty."""
     known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)").dropna()
     sizes = dict(known.groupBy("label").count().collect())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).select("id", "label")
     sample = (texts.select(F.col(id).alias("id"), F.col(text).alias("text")).dropna()
-              .join(F.broadcast(chosen), "id").select("text", "label"))
+              .join(F.broadcast(sample_per_label(known, per_label)), "id").select("text", "label"))
 
     def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
