@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,8 +8,6 @@ from vigil.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="vigil-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vigil-tests-"))
     yield s
 
 

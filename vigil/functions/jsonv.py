@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigil.functions.columns import add_once
+
 
 END_MARK = "end of text 5f0c7a"
 
@@ -28,16 +30,8 @@ def parse(text: Column) -> Column:
 
 
 def with_parsed(df, text_col: str, out: str = "_v"):
-    """Add the parsed variant of a text column as ``out``.
-
-    The parse runs inside a generator (``inline`` over a one-row array).
-    Catalyst pushes filters through projections by substituting their
-    expressions, which would parse each document once per predicate; it
-    does not push a filter on generator output below the generator, so the
-    document is parsed once and later filters read the column.
-    """
-    row = F.struct(*[F.col(c) for c in df.columns], parse(F.col(text_col)).alias(out))
-    return df.select(F.inline(F.array(row)))
+    """Add the parsed variant of a text column as ``out``, parsed once per row."""
+    return add_once(df, out, parse(F.col(text_col)))
 
 
 def kind(v: Column) -> Column:

@@ -8,27 +8,38 @@ Updates never rewrite files in place: each operation returns a new snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import jsonv
 
 
-def cell_text(v) -> F.Column:
-    """A cell as stored: strings as is, null as 'null', the rest as JSON text."""
-    k = jsonv.kind(v)
-    return F.when(k == "VOID", F.lit("null")) \
-        .when(k == "STRING", F.try_variant_get(v, "$", "string")) \
-        .otherwise(F.to_json(v))
+def _fields(payload: Column) -> Column:
+    return F.from_json(payload, "map<string,string>", {"allowSingleQuotes": "false"})
+
+
+def _number_texts(payload: Column) -> Column:
+    """For each field in order, its number as written; other values give other texts.
+
+    A JSON reader drops trailing zeros, so the strings are emptied and the
+    numbers quoted before the object is read."""
+    bare = F.regexp_replace(F.regexp_replace(payload, r"(?s)\\.", ""), r'"[^"]*+"', '""')
+    return F.map_values(_fields(F.regexp_replace(bare, r"-?[0-9][-+.0-9eE]*+", '"$0"')))
 
 
 def upsert(writes: DataFrame) -> DataFrame:
-    """Apply put rows in ascending seq; cells not named keep their value."""
-    puts = writes.where(F.col("op") == "put").select(
-        "row_key", "seq", F.try_variant_get(jsonv.parse(F.col("payload")), "$", "map<string,variant>").alias("m"))
-    cells = puts.select("row_key", "seq", F.explode("m").alias("column", "v"))
-    cells = cells.select("row_key", "seq", "column", cell_text(F.col("v")).alias("value"))
-    return cells.groupBy("row_key", "column").agg(F.max_by("value", "seq").alias("value"))
+    """Apply put rows in ascending seq; cells not named keep their value.
+
+    A cell holds a string as is, null as ``null`` and anything else as the
+    JSON text that was written, digits and field order included.  Of a field
+    that one payload repeats, the last counts."""
+    puts = jsonv.with_parsed(writes.where(F.col("op") == "put").select("row_key", "seq", "payload"), "payload")
+    cells = (puts.where(jsonv.is_object(F.col("_v"), F.col("payload")))
+             .select("row_key", "seq", _number_texts(F.col("payload")).alias("numbers"),
+                     F.posexplode(_fields(F.col("payload"))).alias("place", "column", "value")))
+    number = F.get("numbers", F.col("place"))
+    value = F.when(number.rlike("^-?[0-9]"), number).otherwise(F.coalesce("value", F.lit("null")))
+    return cells.groupBy("row_key", "column").agg(F.max_by(value, F.struct("seq", "place")).alias("value"))
 
 
 def get(store: DataFrame, keys: DataFrame) -> DataFrame:

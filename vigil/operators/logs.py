@@ -84,7 +84,7 @@ def daily_logs(parsed: DataFrame, *extra: str) -> DataFrame:
     dropped.  Repeats are still present: metrics count distinct log_ids."""
     df = with_event_ms(parsed)
     logs = df.where(F.try_variant_get(F.col("_v"), "$.log_id", "variant").isNotNull()).select(
-        _s("$.log_id").alias("log_id"), ms_to_date(F.col("epoch_ms")).alias("day"),
+        _s("$.log_id").alias("log_id"), "epoch_ms", ms_to_date(F.col("epoch_ms")).alias("day"),
         *[_s(f"$.{path}").alias(name) for name, path in
           [("brand", "device.brand"), ("plat", "device.plat"), ("log_type", "log_type"), ("user_id", "user_id"),
            ("ip", "gis.ip"), ("order_id", "order_id")]],
@@ -154,30 +154,31 @@ def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK)
     )
 
 
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+
+
 def ipv4_number(ip: Column) -> Column:
     """A dotted IPv4 address as a number, NULL when it is not one."""
-    parts = F.split(ip, r"\.")
-    octets = [F.try_element_at(parts, F.lit(i)).try_cast("long") for i in range(1, 5)]
-    valid = ip.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")
-    for o in octets:
-        valid = valid & (o <= 255)
-    n = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(valid, n)
+    octets = F.split(ip, r"\.")
+    number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, octet: n * 256 + octet.try_cast("long"))
+    return F.when(ip.rlike(rf"\A{IPV4}\z"), number)
 
 
 def parse_networks(lookup: DataFrame, network_col: str = "network", region_col: str = "region") -> DataFrame:
-    """``a.b.c.d/len`` rows as ``(prefix_len, prefix, region)``."""
-    addr = F.substring_index(F.col(network_col), "/", 1)
-    plen = F.substring_index(F.col(network_col), "/", -1).try_cast("int")
-    n = ipv4_number(addr)
-    return lookup.select(plen.alias("prefix_len"),
-                         F.floor(n / F.pow(F.lit(2.0), F.lit(32) - plen)).cast("long").alias("prefix"),
-                         F.col(region_col).alias("region")) \
-        .where(F.col("prefix").isNotNull() & plen.between(0, 32))
+    """``a.b.c.d/n`` rows as ``(prefix_len, prefix, region)``.
+
+    Left out are networks written otherwise or with a bit set after the first n."""
+    valid = lookup.where(F.col(network_col).rlike(rf"\A{IPV4}/(?:3[0-2]|[12]?[0-9])\z") & ~F.col(network_col).rlike("/0[0-9]"))
+    length = F.substring_index(network_col, "/", -1).try_cast("int")
+    nets = valid.select(length.alias("prefix_len"), ipv4_number(F.substring_index(network_col, "/", 1)).alias("n"),
+                        F.pow(F.lit(2.0), F.lit(32) - length).cast("long").alias("size"), F.col(region_col).alias("region"))
+    return nets.where(F.col("n") % F.col("size") == 0).select(
+        "prefix_len", F.floor(F.col("n") / F.col("size")).cast("long").alias("prefix"), "region")
 
 
 def region_of_ip(df: DataFrame, ip_col: str, lookup: DataFrame, out: str = "region") -> DataFrame:
-    """The region of the longest matching network for each row's IPv4 address.
+    """The region of the smallest network that holds each row's IPv4 address, even a null one.
 
     There is one left equi-join per prefix length present in the lookup
     (at most 33), from the longest down, combined with ``coalesce``: each is
@@ -187,14 +188,12 @@ def region_of_ip(df: DataFrame, ip_col: str, lookup: DataFrame, out: str = "regi
     nets = parse_networks(lookup)
     lengths = sorted({r["prefix_len"] for r in nets.select("prefix_len").distinct().collect()}, reverse=True)
     cur = df.withColumn("_ipn", ipv4_number(F.col(ip_col)))
-    picked = []
-    for L in lengths:
-        side = nets.where(F.col("prefix_len") == L).groupBy("prefix").agg(F.min("region").alias(f"_r{L}"))
-        cur = cur.withColumn(f"_k{L}", F.shiftright(F.col("_ipn"), 32 - L))
-        cur = cur.join(side.withColumnRenamed("prefix", f"_k{L}"), f"_k{L}", "left").drop(f"_k{L}")
-        picked.append(F.col(f"_r{L}"))
-    region = F.coalesce(*picked) if picked else F.lit(None).cast("string")
-    return cur.withColumn(out, region).drop("_ipn", *[f"_r{L}" for L in lengths])
+    for n in lengths:
+        # a struct, since a network without a region still decides
+        side = nets.where(F.col("prefix_len") == n).groupBy(F.col("prefix").alias(f"_k{n}")).agg(F.min(F.struct("region")).alias(f"_r{n}"))
+        cur = cur.withColumn(f"_k{n}", F.shiftright(F.col("_ipn"), 32 - n)).join(side, f"_k{n}", "left").drop(f"_k{n}")
+    region = F.coalesce(*[F.col(f"_r{n}") for n in lengths])["region"] if lengths else F.lit(None).cast("string")
+    return cur.withColumn(out, region).drop("_ipn", *[f"_r{n}" for n in lengths])
 
 
 def region_metrics(logs: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -221,3 +220,25 @@ def order_funnel(logs: DataFrame, steps: list[str] | None = None) -> DataFrame:
         *[F.max((F.col("log_type") == s).cast("int")).alias(s) for s in steps])
     return per_order.groupBy("day").agg(F.count("*").alias("orders"),
                                         *[F.sum(s).cast("long").alias(f"{s}_orders") for s in steps])
+
+
+def visits(logs: DataFrame, gap_ms: int) -> DataFrame:
+    """Each user's visits: runs of logs less than ``gap_ms`` apart.
+
+    Logs in one time slot of that length always belong together.  So logs are
+    first counted per user and slot, and only the slots, whose number doesn't
+    grow with a busy user's logs, are put in order."""
+    own = (logs.where(F.col("user_id").isNotNull()).select("user_id", "log_id", "epoch_ms", "log_type", "order_id").distinct()
+           .withColumn("slot", F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(gap_ms))))
+    slots = own.groupBy("user_id", "slot").agg(
+        F.min("epoch_ms").alias("first"), F.max("epoch_ms").alias("last"), F.count("*").alias("logs"),
+        F.count_if(F.col("log_type") == "search").alias("searches"))
+    order = Window.partitionBy("user_id").orderBy("slot")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) >= gap_ms, F.lit(True))
+    slots = slots.withColumn("begins", begins).withColumn("started_ms", F.max(F.when(F.col("begins"), F.col("first"))).over(order))
+    paid = (own.where((F.col("log_type") == "payment") & F.col("order_id").isNotNull()).select("user_id", "slot", "order_id").distinct()
+            .join(slots.select("user_id", "slot", "started_ms"), ["user_id", "slot"])
+            .groupBy("user_id", "started_ms").agg(F.count_distinct("order_id").alias("paid_orders")))
+    return (slots.groupBy("user_id", "started_ms")
+            .agg(F.max("last").alias("ended_ms"), F.sum("logs").alias("logs"), F.sum("searches").alias("searches"))
+            .join(paid, ["user_id", "started_ms"], "left").fillna(0, ["paid_orders"]))

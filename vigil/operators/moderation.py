@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import jsonv
+from vigil.functions.columns import add_once
 from vigil.functions.text import cut
 from vigil.operators.matching import hits as match_hits
 
@@ -64,7 +65,7 @@ def with_hits(parsed: DataFrame, terms: Sequence[str], fold: bool = True,
     """Distinct lexicon hits of the (lower-cased) comment of verdict rows."""
     text = F.lower(F.col("comment")) if fold else F.col("comment")
     spark = parsed.sparkSession
-    return parsed.withColumn("hits", F.when(F.col("verdict"), match_hits(text, terms, method, spark)))
+    return add_once(parsed, "hits", F.when(F.col("verdict"), match_hits(text, terms, method, spark)))
 
 
 def _text_field(name: str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.columns import add_once
 from vigil.functions.epoch import seconds_to_local_text
 from vigil.functions.text import cut, join_sorted, mask_all
 from vigil.functions.titles import split_title
@@ -107,8 +108,7 @@ def enrich_orders(lines: DataFrame, reviews: DataFrame, hits_of) -> DataFrame:
     base = lines.select("line_id", "order_id", "user_id", "user_name", "product_id",
                         "total_amount", "product_name", "ds")
     df = base.join(latest_review(reviews), "order_id", "left")
-    df = df.withColumns({"_title": split_title(F.col("product_name")),
-                         "_hits": hits_of(F.col("ai_review"))})
+    df = add_once(df, "_hits", hits_of(F.col("ai_review"))).withColumn("_title", split_title(F.col("product_name")))
     return df.select(
         "line_id", "order_id", "user_id", "user_name", "product_id", "total_amount", "product_name",
         F.col("_title.brand").alias("brand"), F.col("_title.english_name").alias("english_name"),
@@ -160,3 +160,30 @@ def orders_self_join(lines: DataFrame) -> DataFrame:
     j = o.join(u, o["user_id"] == u["_u"], "left")
     return j.select("line_id", "order_id", "user_id", "user_name", "total_amount", "product_id",
                     "product_name", "ds")
+
+
+def brand_sales(enhanced: DataFrame) -> DataFrame:
+    """Orders, revenue and sensitive reviews per day and brand.
+
+    A retried insert repeats an order, so the line of least id stands for it."""
+    line = F.struct(F.substring("ds", 1, 10).alias("day"), "brand", "total_amount", "ai_review", "has_sensitive_content")
+    orders = enhanced.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min_by(line, "line_id").alias("o")).select("o.*")
+    counted = orders.groupBy("day", "brand").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"),
+        F.count_if(F.length("ai_review") > 0).alias("reviewed"), F.count_if(F.col("has_sensitive_content") == 1).alias("sensitive"))
+    # whole tenths of a per cent, rounded half up without fractions
+    tenths = F.expr("(2000 * sensitive + reviewed) div nullif(2 * reviewed, 0)")
+    return counted.withColumn("sensitive_pct", (tenths.cast("decimal(5,0)") / 10).cast("decimal(5,1)"))
+
+
+def recommendation_uptake(lines: DataFrame) -> DataFrame:
+    """Per recommended product, the users who saw it and those who bought it later.
+
+    Both sides are reduced to one row per user and product before they meet."""
+    known = lines.where(F.col("user_id").isNotNull())
+    shown = (known.select("user_id", "ts", F.explode("recommendations_product_ids").alias("product_id"))
+             .where(F.col("product_id").isNotNull()).groupBy("user_id", "product_id").agg(F.min("ts").alias("shown")))
+    bought = known.groupBy("user_id", "product_id").agg(F.max("ts").alias("bought"))
+    return (shown.join(bought, ["user_id", "product_id"], "left").groupBy("product_id")
+            .agg(F.count("*").alias("shown_users"), F.count_if(F.col("bought") > F.col("shown")).alias("buyers"))
+            .withColumn("uptake", F.col("buyers") / F.col("shown_users")))

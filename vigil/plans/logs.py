@@ -51,12 +51,18 @@ def lateness_audit(spark: SparkSession, folder: str, delay_s: int = 600) -> Data
     return ops.lateness_audit(parsed_logs(spark, folder), delay_s)
 
 
-def region_metrics(spark: SparkSession, folder: str, networks: DataFrame) -> DataFrame:
-    """Logs and distinct users per day and region of the client IP, from a
-    caller's ``(network, region)`` table of IPv4 networks in CIDR form."""
+def region_metrics(spark: SparkSession, folder: str, networks: DataFrame | None = None) -> DataFrame:
+    """Logs and distinct users per day and region of the client IP, by the
+    folder's or a caller's ``(network, region)`` table of IPv4 networks."""
+    networks = networks if networks is not None else read_table(spark, folder, "ip_regions")
     return ops.region_metrics(ops.daily_logs(parsed_logs(spark, folder)), networks)
 
 
+def visit_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each user with their searches and paid orders; a long enough gap begins a new one."""
+    return ops.visits(ops.daily_logs(parsed_logs(spark, folder)), gap_minutes * 60_000)
+
+
 def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per day reaching each page type, from their behaviour logs."""
     return ops.order_funnel(ops.daily_logs(parsed_logs(spark, folder)))

@@ -176,3 +176,13 @@ def user_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
         *[F.count_if(lv == level).alias(level.lower()) for level in ("CRITICAL", "HIGH", "MEDIUM", "LOW")],
         F.count_if("handled").alias("handled"),
         F.sort_array(F.collect_set(F.when(lv != "LOW", lv))).alias("levels"))
+
+
+def brand_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and share of sensitive reviews per day and brand."""
+    return ops.brand_sales(enrich_orders(spark, folder))
+
+
+def recommendation_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users each product was recommended to, and how many of them bought it afterwards."""
+    return ops.recommendation_uptake(order_lines(spark, folder))

@@ -50,19 +50,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only a local session
-    may fall back to a new temporary folder, which is then recorded in the
-    session so that later calls share it.
+    may fall back to a new temporary folder, which later calls share as the
+    context's checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not root and (earlier := spark.sparkContext.getCheckpointDir()):
+        return earlier.rstrip("/")
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="vigil-work-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
