@@ -33,13 +33,13 @@ GRAM = 20
 BUCKET_BYTES = 24 << 20
 PLACE = np.uint64((1 << 30) - 1)
 
-ENTRY = np.dtype([("doc", "<i8"), ("anchor", "<u8"), ("stretch", "<u8"), ("start", "<i4"), ("count", "u1")])
+ENTRY = np.dtype([("doc", "<i8"), ("anchor", "<u8"), ("stretch", "<u8"), ("start", "<i4"), ("count", "u1"), ("offset", "u1")])
 SPAN = np.dtype([("start", "<i4"), ("count", "u1")])
-OPEN = np.dtype([("start", "<i4"), ("count", "u1"), ("anchor", "<u8")])
+OPEN = np.dtype([("start", "<i4"), ("count", "u1"), ("offset", "u1"), ("anchor", "<u8")])
 
 
 def entries_of(doc: int, data: np.ndarray) -> np.ndarray:
-    """The anchored stretches of a text: ``count`` strings from ``start`` on."""
+    """The anchored stretches of a text: ``count`` strings from ``start`` on, the anchor ``offset`` bytes behind it."""
     if len(data) < LENGTH:
         return np.zeros(0, ENTRY)
     prefix, window = prefix_hashes(data), LENGTH - GRAM + 1
@@ -54,7 +54,7 @@ def entries_of(doc: int, data: np.ndarray) -> np.ndarray:
     last = np.concatenate((first[1:], [len(anchor)])) - 1
     out = np.zeros(len(first), ENTRY)
     out["doc"], out["start"], out["count"] = doc, first, last - first + 1
-    out["anchor"] = grams[anchor[first]]
+    out["anchor"], out["offset"] = grams[anchor[first]], anchor[first] - first
     out["stretch"] = mix(substring_hashes(prefix, first, last + LENGTH) + (anchor[first] - first).astype(np.uint64))
     return out
 
@@ -94,9 +94,12 @@ def sort_suffixes(sizes: np.ndarray, compare: Callable[[np.ndarray, np.ndarray],
     return order
 
 
-def settle(docs: np.ndarray, anchors: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
+def settle(docs: np.ndarray, anchors: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
     """For stretches of text in order of their anchors: which of each one's
-    strings also stand in a stretch of the same anchor and a smaller document."""
+    strings also stand in a stretch of the same anchor and a smaller document.
+
+    Equal strings have their anchor at the same distance, so only strings of
+    one anchor and distance are sorted together."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     prefix, power = prefix_hashes(data), powers(BASE, len(data) + 1)
     lengths = np.array([len(t) for t in texts])
@@ -104,21 +107,31 @@ def settle(docs: np.ndarray, anchors: np.ndarray, texts: list[bytes]) -> list[np
     owner = np.repeat(np.arange(len(texts)), counts)
     starts = begins[owner] + np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
     hits = np.zeros(len(owner), bool)
-    group = np.cumsum(np.concatenate(([0], anchors[1:] != anchors[:-1])))[owner]
+    distance = offsets[owner] - (starts - begins[owner])
+    group = np.cumsum(np.concatenate(([0], anchors[1:] != anchors[:-1])))[owner] * LENGTH + distance
     # only strings whose hash comes twice can have a partner, and only they are sorted
-    _, kind, often = np.unique(substring_hashes(prefix, starts, starts + LENGTH), return_inverse=True, return_counts=True)
-    live = np.flatnonzero(often[kind] > 1)
+    hashes = substring_hashes(prefix, starts, starts + LENGTH)
+    by_hash, twice = np.argsort(hashes), np.zeros(len(hashes), bool)
+    same = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
+    twice[by_hash[1:][same]] = twice[by_hash[:-1][same]] = True
+    live = np.flatnonzero(twice)
+    live = live[np.argsort(group[live], kind="stable")]
     if not len(live):
         return np.split(hits, np.cumsum(counts)[:-1])
     owner, starts, group = owner[live], starts[live], group[live]
 
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common start of two suffixes, up to LENGTH."""
-        length = np.zeros(len(a), np.int64)
+        def same(a: np.ndarray, b: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+            return (prefix[a + n] - prefix[a]) * power[b] == (prefix[b + n] - prefix[b]) * power[a]
+
+        length = np.where(same(a, b, LENGTH), LENGTH, 0)
+        part = np.flatnonzero(length == 0)
+        a, b, found = a[part], b[part], length[part]
         for step in (32, 16, 8, 4, 2, 1):
-            longer = np.minimum(length + step, LENGTH)
-            same = (prefix[a + longer] - prefix[a]) * power[b] == (prefix[b + longer] - prefix[b]) * power[a]
-            length = np.where(same, longer, length)
+            longer = np.minimum(found + step, LENGTH)
+            found = np.where(same(a, b, longer), longer, found)
+        length[part] = found
         return length
 
     def compare(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -127,7 +140,7 @@ def settle(docs: np.ndarray, anchors: np.ndarray, texts: list[bytes]) -> list[np
         inside = np.minimum(length, LENGTH - 1)
         return np.where(length == LENGTH, 0, np.sign(data[a + inside].astype(np.int64) - data[b + inside]))
 
-    order = sort_suffixes(np.bincount(group), compare)
+    order = sort_suffixes(np.diff(np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True])))), compare)
     a, b = order[:-1], order[1:]
     equal = group[a] == group[b]
     equal[equal] = common(starts[a[equal]], starts[b[equal]]) == LENGTH
@@ -196,7 +209,7 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
             unsure = rest[order][kinds[group] > 1]
             gone = np.concatenate((sent[later], np.frombuffer(b"".join(b["settled"]), ENTRY)))
             out = [(d, e[["start", "count"]].astype(SPAN).tobytes(), b"") for d, e in _split(gone["doc"], gone)]
-            out += [(d, b"", e[["start", "count", "anchor"]].astype(OPEN).tobytes()) for d, e in _split(unsure["doc"], unsure)]
+            out += [(d, b"", e[["start", "count", "offset", "anchor"]].astype(OPEN).tobytes()) for d, e in _split(unsure["doc"], unsure)]
             yield pd.DataFrame(out, columns=["id", "gone", "open"])
 
     met = (rows.dropna().where(F.octet_length("text") >= LENGTH).mapInPandas(anchor, "bucket int, sent binary, settled binary")
@@ -211,22 +224,22 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
                 if t is None:
                     continue
                 raw = t.encode("utf-8", "surrogatepass")
-                for start, count, key in np.frombuffer(b"".join(parts), OPEN).tolist():
-                    out.append((int(key % buckets), key - (1 << 63), int(i), start, raw[start:start + count + LENGTH - 1]))
-            yield pd.DataFrame(out, columns=["bucket", "anchor", "id", "start", "stretch"])
+                for start, count, offset, key in np.frombuffer(b"".join(parts), OPEN).tolist():
+                    out.append((int(key % buckets), key - (1 << 63), int(i), start, offset, raw[start:start + count + LENGTH - 1]))
+            yield pd.DataFrame(out, columns=["bucket", "anchor", "id", "start", "offset", "stretch"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in _groups(batches, "anchor", 50_000):
             g = g[g["stretch"].map(len) >= LENGTH]
             if len(g):
-                hits = settle(g["id"].to_numpy(), g["anchor"].to_numpy(), list(g["stretch"]))
+                hits = settle(g["id"].to_numpy(), g["anchor"].to_numpy(), g["offset"].to_numpy(), list(g["stretch"]))
                 out = [(i, np.array([(s + a, e - a) for a, e in zip(*map(np.ndarray.tolist, runs(hit)))], SPAN).tobytes())
                        for i, s, hit in zip(g["id"], g["start"], hits) if hit.any()]
                 yield pd.DataFrame(out, columns=["id", "more"])
 
     # other texts are blanked, not filtered out, so that both joins read one shuffle of the documents
     settled = (joined.select("id", F.when(F.size("open") > 0, F.col("text")).alias("text"), "open")
-               .mapInPandas(fetch, "bucket int, anchor long, id long, start int, stretch binary")
+               .mapInPandas(fetch, "bucket int, anchor long, id long, start int, offset int, stretch binary")
                .repartition(buckets, "anchor").sortWithinPartitions("anchor", "id", "start")
                .mapInPandas(compare, "id long, more binary").groupBy("id").agg(F.collect_list("more").alias("more")))
 
