@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -164,6 +165,38 @@ def test_repeats_equal_brute_force(odd_texts):
     assert got == {i: v for i, v in seen.items() if isinstance(i, int)}
 
 
+def test_repeats_around_a_common_passage(spark):
+    passage, rows = sentence(6, 12), []
+    for i in range(3000):
+        rows.append((i, f"{sentence(i % 2900 + 10, 6)} {passage} {sentence(i % 50, 3)}"))
+    seen, want = {}, {}
+    for i, text in rows:
+        gone = set()
+        for s in range(len(text) - 49):
+            if seen.setdefault(text[s:s + 50], i) < i:
+                gone.update(range(s, s + 50))
+        want[i] = "".join(c for j, c in enumerate(text) if j not in gone)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(df).collect()} == want
+
+
+def test_entries_of_a_common_anchor_are_spread():
+    entries = np.concatenate([repeats.entries_of(i, np.frombuffer(f"{sentence(i, 6)} {sentence(6, 12)}".encode(), np.uint8)) for i in range(100, 700)])
+    _, first = np.unique(entries["stretch"], return_index=True)
+    dealt, buckets = repeats.deal(entries[first], 50)
+    assert np.bincount(buckets).max() < 0.05 * len(dealt) + repeats.CROWD
+    anchors, n = np.unique(entries["anchor"][first], return_counts=True)
+    assert n.max() > 300 and all(dealt["common"][dealt["anchor"] == anchors[n.argmax()]])
+
+
+def test_pieces_end_at_the_first_whole_group():
+    keys = np.repeat(np.arange(400), 7)
+    batches = [pd.DataFrame({"key": keys[i:i + 100]}) for i in range(0, len(keys), 100)]
+    pieces = [p["key"].to_numpy() for p in repeats._groups(iter(batches), "key", 50)]
+    assert np.concatenate(pieces).tolist() == keys.tolist() and {len(p) for p in pieces[:-1]} == {56}
+    assert [len(p) for p in repeats._groups(iter(batches), "key")] == [7] * 400
+
+
 def test_contamination_equals_brute_force(spark, odd_texts):
     base = next(r["text"] for r in odd_texts.collect() if r["doc_id"] == 0).split()
     items = [(1, " ".join(base[20:50])), (2, "fox"), (3, None), (4, ""), (None, " ".join(base[3:9])), (1, "never there at all")]

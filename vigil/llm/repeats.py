@@ -12,6 +12,10 @@ of smaller id.  All such strings are compared without shipping them one by one:
    suffixes sorted by merging.  Two suffixes are compared by searching for
    their common length with prefix hashes, and neighbours that seem to share
    ``LENGTH`` bytes are verified byte by byte.
+
+An anchor that very many documents share is not gathered in one place.  Its
+entries meet by stretch, and of the strings in them each task settles its own
+and sends the least document's on, to meet by the string itself.
 """
 
 from __future__ import annotations
@@ -31,11 +35,15 @@ LENGTH = 50
 GRAM = 20
 #: Bytes of text whose anchors one task gathers.
 BUCKET_BYTES = 24 << 20
+#: Entries of one anchor in a slice of text, and of all slices in a bucket, above which the anchor is common.
+CROWD, COMMON = 100, 5000
+#: Stretches around common anchors that are taken apart at once.
+PIECE = 8000
 PLACE = np.uint64((1 << 30) - 1)
 
-ENTRY = np.dtype([("doc", "<i8"), ("anchor", "<u8"), ("stretch", "<u8"), ("start", "<i4"), ("count", "u1"), ("offset", "u1")])
+ENTRY = np.dtype([("doc", "<i8"), ("anchor", "<u8"), ("stretch", "<u8"), ("start", "<i4"), ("count", "u1"), ("offset", "u1"), ("common", "u1")])
 SPAN = np.dtype([("start", "<i4"), ("count", "u1")])
-OPEN = np.dtype([("start", "<i4"), ("count", "u1"), ("offset", "u1"), ("anchor", "<u8")])
+OPEN = np.dtype([("start", "<i4"), ("count", "u1"), ("offset", "u1"), ("common", "u1"), ("anchor", "<u8")])
 
 
 def entries_of(doc: int, data: np.ndarray) -> np.ndarray:
@@ -71,6 +79,19 @@ def first_documents(entries: np.ndarray, key: str) -> np.ndarray:
     return out
 
 
+def deal(entries: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of a slice and the bucket of each, by anchor.
+
+    Of a common anchor they go by stretch instead, and one of them goes to the
+    anchor's bucket too, so that the entries of other slices there are known to be of a common anchor."""
+    _, first, at, n = np.unique(entries["anchor"], return_index=True, return_inverse=True, return_counts=True)
+    entries = entries.copy()
+    entries["common"] = n[at] > CROWD
+    told = entries[first[n > CROWD]]
+    keys = np.concatenate((np.where(entries["common"] > 0, entries["stretch"], entries["anchor"]), told["anchor"]))
+    return np.concatenate((entries, told)), (keys % np.uint64(buckets)).astype(np.int64)
+
+
 def sort_suffixes(sizes: np.ndarray, compare: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Merge sort within consecutive groups of the given sizes; all merges of a level run together.
 
@@ -160,6 +181,25 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
+def spans(start: int, hit: np.ndarray) -> bytes:
+    """The marked strings of a stretch that begins at ``start``, as packed spans."""
+    return np.array([(start + a, e - a) for a, e in zip(*map(np.ndarray.tolist, runs(hit)))], SPAN).tobytes()
+
+
+def take_apart(rows: list[tuple]) -> list[tuple]:
+    """Stretches around common anchors, in order of anchor, as a row for each string that no smaller document here holds.
+
+    Rows are anchor, whether to meet by string, document, start, offset, text,
+    and the spans already settled, which have no text."""
+    anchors, _, docs, _, offsets, texts, _ = zip(*rows)
+    out = []
+    for (_, _, doc, start, offset, text, _), hit in zip(rows, settle(np.array(docs), np.array(anchors), np.array(offsets), list(texts))):
+        if hit.any():
+            out.append((doc, False, doc, start, offset, b"", spans(start, hit)))
+        out += [(0, True, doc, start + i, offset - i, text[i:i + LENGTH], None) for i in np.flatnonzero(~hit).tolist()]
+    return out
+
+
 def _split(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The values of each distinct key."""
     order = np.argsort(keys, kind="stable")
@@ -190,14 +230,16 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
             entries = np.concatenate([np.zeros(0, ENTRY), *found])
             later = entries["doc"] > first_documents(entries, "stretch")
             sent, settled = entries[~later], entries[later]
-            at = (sent["anchor"] % np.uint64(buckets)).astype(np.int64)
+            sent, at = deal(sent, buckets)
             out = [(b, part.tobytes(), b"") for b, part in _split(at, sent)]
             out += [(b, b"", part.tobytes()) for b, part in _split(settled["doc"] % buckets, settled)]
             yield pd.DataFrame(out, columns=["bucket", "sent", "settled"])
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in _groups(batches, "bucket"):
-            sent = np.frombuffer(b"".join(b["sent"]), ENTRY)
+            sent = np.frombuffer(b"".join(b["sent"]), ENTRY).copy()
+            _, at, n = np.unique(sent["anchor"], return_inverse=True, return_counts=True)
+            sent["common"] = ((np.bincount(at, sent["common"]) > 0) | (n > COMMON))[at] if len(sent) else 0
             first = first_documents(sent, "stretch")
             later = sent["doc"] > first
             rest = sent[~later]
@@ -206,10 +248,10 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
             new = np.concatenate(([True], anchors[1:] != anchors[:-1])) if len(rest) else np.zeros(0, bool)
             group = np.cumsum(new) - 1
             kinds = np.bincount(group, np.concatenate(([True], stretches[1:] != stretches[:-1])) | new) if len(rest) else np.zeros(0)
-            unsure = rest[order][kinds[group] > 1]
+            unsure = rest[order][(kinds[group] > 1) | (rest["common"][order] > 0)]
             gone = np.concatenate((sent[later], np.frombuffer(b"".join(b["settled"]), ENTRY)))
             out = [(d, e[["start", "count"]].astype(SPAN).tobytes(), b"") for d, e in _split(gone["doc"], gone)]
-            out += [(d, b"", e[["start", "count", "offset", "anchor"]].astype(OPEN).tobytes()) for d, e in _split(unsure["doc"], unsure)]
+            out += [(d, b"", e[["start", "count", "offset", "common", "anchor"]].astype(OPEN).tobytes()) for d, e in _split(unsure["doc"], unsure)]
             yield pd.DataFrame(out, columns=["id", "gone", "open"])
 
     met = (rows.dropna().where(F.octet_length("text") >= LENGTH).mapInPandas(anchor, "bucket int, sent binary, settled binary")
@@ -218,28 +260,35 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
     joined = rows.join(found, "id", "left")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["anchor", "common", "id", "start", "offset", "stretch", "more"]
         for batch in _slices(batches):
-            out = []
+            out, common = [], []
             for i, t, parts in zip(batch["id"], batch["text"], batch["open"]):
                 if t is None:
                     continue
                 raw = t.encode("utf-8", "surrogatepass")
-                for start, count, offset, key in np.frombuffer(b"".join(parts), OPEN).tolist():
-                    out.append((int(key % buckets), key - (1 << 63), int(i), start, offset, raw[start:start + count + LENGTH - 1]))
-            yield pd.DataFrame(out, columns=["bucket", "anchor", "id", "start", "offset", "stretch"])
+                for start, count, offset, shared, key in np.frombuffer(b"".join(parts), OPEN).tolist():
+                    stretch = raw[start:start + count + LENGTH - 1]
+                    if len(stretch) >= LENGTH:
+                        (common if shared else out).append((key - (1 << 63), False, int(i), start, offset, stretch, None))
+            yield pd.DataFrame(out, columns=columns)
+            common.sort(key=lambda row: row[0])
+            for at in range(0, len(common), PIECE):
+                yield pd.DataFrame(take_apart(common[at:at + PIECE]), columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in _groups(batches, "anchor", 50_000):
-            g = g[g["stretch"].map(len) >= LENGTH]
+            known = g["more"].notna()
+            out, g = list(zip(g["id"][known], g["more"][known])), g[~known]
             if len(g):
                 hits = settle(g["id"].to_numpy(), g["anchor"].to_numpy(), g["offset"].to_numpy(), list(g["stretch"]))
-                out = [(i, np.array([(s + a, e - a) for a, e in zip(*map(np.ndarray.tolist, runs(hit)))], SPAN).tobytes())
-                       for i, s, hit in zip(g["id"], g["start"], hits) if hit.any()]
-                yield pd.DataFrame(out, columns=["id", "more"])
+                out += [(i, spans(s, hit)) for i, s, hit in zip(g["id"], g["start"], hits) if hit.any()]
+            yield pd.DataFrame(out, columns=["id", "more"])
 
     # other texts are blanked, not filtered out, so that both joins read one shuffle of the documents
     settled = (joined.select("id", F.when(F.size("open") > 0, F.col("text")).alias("text"), "open")
-               .mapInPandas(fetch, "bucket int, anchor long, id long, start int, offset int, stretch binary")
+               .mapInPandas(fetch, "anchor long, common boolean, id long, start int, offset int, stretch binary, more binary")
+               .withColumn("anchor", F.when(F.col("common"), F.xxhash64("stretch")).otherwise(F.col("anchor")))
                .repartition(buckets, "anchor").sortWithinPartitions("anchor", "id", "start")
                .mapInPandas(compare, "id long, more binary").groupBy("id").agg(F.collect_list("more").alias("more")))
 
@@ -269,18 +318,18 @@ def _slices(batches: Iterator[pd.DataFrame], characters: int = 4 << 20) -> Itera
 
 
 def _groups(batches: Iterator[pd.DataFrame], key: str, least: int = 0) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``key`` in pieces that hold whole groups, each of at least ``least`` rows if there are more."""
+    """Rows sorted by ``key`` in pieces that hold whole groups and end with the first one to complete ``least`` rows."""
     held: list[pd.DataFrame] = []
+    count, last = 0, None
     for batch in batches:
-        while len(batch):
-            values = batch[key].to_numpy()
-            ends = np.concatenate((np.flatnonzero(values[1:] != values[:-1]) + 1, []))
-            if held and values[0] != held[-1][key].iloc[-1] and sum(map(len, held)) >= least:
-                yield pd.concat(held)
-                held = []
-            ends = ends[ends >= least]
-            cut = int(ends[0]) if len(ends) else len(batch)
-            held.append(batch.iloc[:cut])
-            batch = batch.iloc[cut:]
+        if not len(batch):
+            continue
+        values, at = batch[key].to_numpy(), 0
+        begins = np.flatnonzero(np.concatenate(([values[0] != last], values[1:] != values[:-1])))
+        while (i := np.searchsorted(begins, at + max(least, 1) - count)) < len(begins):
+            yield pd.concat([*held, batch.iloc[at:begins[i]]])
+            held, count, at = [], 0, int(begins[i])
+        held.append(batch.iloc[at:])
+        count, last = count + len(batch) - at, values[-1]
     if held:
         yield pd.concat(held)
