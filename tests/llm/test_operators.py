@@ -142,6 +142,26 @@ def test_surrogates_keep_shape_and_identity(spark):
     assert sorted(surrogates.permute(i, 97, b"k") for i in range(97)) == list(range(97))
 
 
+@pytest.mark.parametrize("text", [
+    "4539148803436467 12/27", "4539148803436467 123", "12 4539148803436467", "1234-4539148803436467", "77 4539 1488 0343 6467 123 9",
+    "4539148803436467 10.20.30.40", "4539148803436467 4539148803436467"])
+def test_cards_beside_other_numbers(text):
+    """The card number is made up and only has a right check digit."""
+    new, found = surrogates.replace_entities(text, b"key")
+    cards = [new[a:b] for kind, a, b in found if kind == "card"]
+    assert len(cards) == len(re.findall("4539", text)) and all(map(surrogates.valid_card, cards))
+    assert "4539148803436467" not in new.replace(" ", "") and "10.20.30.40" not in new
+    rest = re.sub("4539 ?1488 ?0343 ?6467", "", text).replace("10.20.30.40", "")
+    for kind, a, b in reversed(found):
+        new = new[:a] + new[b:]
+    assert new == rest
+
+
+def test_numbers_that_are_no_cards():
+    for text in (" ".join(map(str, range(10, 99))), " ".join(map(str, range(1900, 2000))), "1" * 5000, "1-" * 5000):
+        assert surrogates.replace_entities(text, b"key") == (text, [])
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_ROWS", 60)
     monkeypatch.setattr(top_k, "LEAF_ROWS", 8)

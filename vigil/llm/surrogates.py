@@ -38,9 +38,10 @@ ENTITIES = regex.compile(rf"""
   | (?:(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\b)["']?\s{{0,3}}[:=]\s{{0,3}}["']?(?<secret>[A-Za-z0-9_+/=-]{{8,512}}))
   | (?<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
   | (?<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\d)|(?<![\w(])\(\d{{3}}\)\s?\d{{3}}-\d{{4}}(?!\d))
-  | (?<card>(?<![\w.-])\d(?:[ -]?\d){{12,18}}(?![\d]))
+  | (?<card>(?<![\w.-])\d(?:[ -]?\d){{12,}}+)
   | (?:\b(?:{TITLES})\b\.?[ ](?<name>\p{{Lu}}\p{{Ll}}{{1,30}}(?:[ ]\p{{Lu}}\p{{Ll}}{{1,30}})?))
 """, regex.VERBOSE)
+CARD_GROUPS = regex.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}")
 #: What every entity holds, to pass over texts without any at once.
 CUE = regex.compile(rf"@|\d[ .()-]*\d|[:=]|\b(?:{TITLES})\b")
 
@@ -88,6 +89,33 @@ def valid_card(text: str) -> bool:
         sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
 
 
+def find_cards(run: str) -> list[tuple[int, int]]:
+    """Start and end of the card numbers in a run of digit groups, which other numbers may stand next to.
+
+    The whole run may be one card in any grouping.  A part of it has groups of
+    three digits or more and begins with the digit of a payment network, or any
+    list of small numbers or years would hold some.  Cards in a usual grouping
+    go first, then longer ones."""
+    groups = [m.span() for m in regex.finditer(r"\d+", run)]
+    digits = sum(b - a for a, b in groups)
+    found = [(0, len(run), digits)] if digits <= 19 and valid_card(run) else []
+    for i, (start, _) in enumerate(groups):
+        size = 0
+        for a, end in groups[i:] if run[start] in "23456" else ():
+            size += end - a
+            if end - a < 3 or size > 19:
+                break
+            if size >= 13 and valid_card(run[start:end]):
+                found.append((start, end, size))
+    out: list[tuple[int, int]] = []
+    taken = bytearray(len(run))
+    for start, end, _ in sorted(found, key=lambda card: (not CARD_GROUPS.fullmatch(run, card[0], card[1]), -card[2])):
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            out.append((start, end))
+    return sorted(out)
+
+
 def valid_ip(text: str) -> bool:
     return all(int(part) < 256 and (part == "0" or part[0] != "0") for part in text.split("."))
 
@@ -118,17 +146,31 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return _same_shape(text, key, lambda t: True, ALPHABETS)
 
 
+def find_entities(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of each entity, in order."""
+    found, at = [], 0
+    while m := ENTITIES.search(text, at):
+        kind = m.lastgroup
+        start, end = m.span(kind)
+        at = m.end()
+        if kind == "card":
+            cards = [(kind, start + a, start + b) for a, b in find_cards(m[kind])]
+            found += cards
+            # the last group may begin an address
+            last = start + m[kind].rfind(" ") + 1
+            at = max(last if last > start else end, cards[-1][2] if cards else 0)
+        else:
+            found.append((kind, start, end))
+    return found
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with surrogates, and kind, start and end of each in the new text."""
     if not CUE.search(text):
         return text, []
     out, found, at, size = [], [], 0, 0
-    for m in ENTITIES.finditer(text):
-        kind = m.lastgroup
-        start, end = m.span(kind)
-        if kind == "card" and not valid_card(m[kind]):
-            continue
-        new = surrogate(kind, m[kind], key)
+    for kind, start, end in find_entities(text):
+        new = surrogate(kind, text[start:end], key)
         out += [text[at:start], new]
         size += start - at
         found.append((kind, size, size + len(new)))
