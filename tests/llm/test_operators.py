@@ -142,6 +142,21 @@ def test_surrogates_keep_shape_and_identity(spark):
     assert sorted(surrogates.permute(i, 97, b"k") for i in range(97)) == list(range(97))
 
 
+def test_names_keep_identity_and_gender():
+    """The people are made up."""
+    text = "Smith & Co: Dr Anna Smith met Dr Smith. Smith said ANNA left; Smithson and smith stay. Mr Martin Li, a.Smith@x.example"
+    new, found = surrogates.replace_entities(text, b"key")
+    names = [new[a:b] for kind, a, b in found if kind == "name"]
+    given, family = names[1].split()
+    assert [names[0], *names[2:5]] == [family, family, family, given.upper()] and family != "Smith" and len(names) == 6
+    assert "; Smithson and smith stay." in new
+    for key in (b"a", b"b", b"c"):
+        for names in surrogates.GIVEN_NAMES.values():
+            got = [surrogates.surrogate("name", n.title(), key).lower() for n in names]
+            assert sorted(got) == sorted(names) and not any(a == b for a, b in zip(got, names))
+    assert len(surrogates.LISTED) == sum(map(len, surrogates.GIVEN_NAMES.values()))
+
+
 @pytest.mark.parametrize("text", [
     "4539148803436467 12/27", "4539148803436467 123", "12 4539148803436467", "1234-4539148803436467", "77 4539 1488 0343 6467 123 9",
     "4539148803436467 10.20.30.40", "4539148803436467 4539148803436467"])

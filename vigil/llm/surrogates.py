@@ -1,12 +1,14 @@
 """Personal data replaced by surrogates.
 
 Found are e-mail and IPv4 addresses, telephone and payment card numbers,
-assigned secrets and names after a title.  A surrogate keeps the shape of what
+assigned secrets, and names after a title with every other mention of them in
+the same text.  A surrogate keeps the shape of what
 it replaces: each digit stays a digit and each letter a letter of its script,
 case and sound (vowel or consonant), and punctuation stays.  All values of one
 shape are permuted by a keyed Feistel cipher that walks on until its checks
 pass: a card number has a right check digit again, an address possible numbers,
 and a given name from the lists becomes another one of its gender and script.
+Each word of a name has one surrogate, wherever in a name it stands.
 
 Since this is a permutation, equal values get equal surrogates in every
 document and different values never collide, without a table of all values.
@@ -14,6 +16,7 @@ document and different values never collide, without a table of all values.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Callable, Iterator
@@ -26,11 +29,22 @@ from pyspark.sql import functions as F
 ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = "0123456789abcdef"
 GIVEN_NAMES = {
-    "female latin": ["anna", "clara", "elena", "emma", "julia", "laura", "lucia", "maria", "nina", "sarah", "sofia", "teresa"],
-    "male latin": ["adam", "daniel", "david", "felix", "hugo", "jonas", "lucas", "martin", "paul", "peter", "simon", "thomas"],
-    "female cyrillic": ["анна", "елена", "ирина", "мария", "наталья", "ольга", "светлана", "татьяна"],
-    "male cyrillic": ["алексей", "андрей", "дмитрий", "иван", "михаил", "николай", "павел", "сергей"],
+    "female latin": """alice amanda amelia amy andrea angela anita anna anne barbara beatrice brigitte camille carla carmen caroline catherine
+    charlotte chloe christine clara claudia deborah diana dorothy elena elizabeth emily emma eva fiona franziska gabriela grace hannah
+    heather helen helena ingrid irene isabel jane jennifer jessica joan johanna julia karen katharina katherine laura linda lisa lucia
+    lucy margaret maria marie martha mary megan melissa monica nancy nicole nina olivia patricia paula petra priya rachel rebecca rosa
+    ruth sabine sandra sarah silvia sofia sophie stephanie susan teresa ursula valentina victoria""".split(),
+    "male latin": """aaron adam alan albert alejandro alexander andrew anthony antonio arthur benjamin bernd brian carlos charles christian
+    christopher claude daniel david dennis diego edward eric felix fernando francisco frank george gerald hans harold heinrich henry
+    hugo jack jacob james jason javier jeffrey john jonas jonathan jorge jose joseph juan julien karl kenneth kevin klaus lucas luis
+    marco mark markus martin matthew michael miguel nicholas oliver oscar pablo patrick paul pedro peter philip pierre rafael raymond
+    richard robert ronald samuel sebastian simon stefan stephen steven thomas timothy tobias victor walter william wolfgang""".split(),
+    "female cyrillic": """александра алина анастасия анна вера виктория галина дарья екатерина елена ирина ксения лариса любовь людмила марина мария
+    надежда наталья нина оксана ольга полина светлана софия тамара татьяна юлия""".split(),
+    "male cyrillic": """александр алексей анатолий андрей антон артём борис вадим василий виктор виталий владимир дмитрий евгений иван игорь кирилл
+    константин максим михаил николай олег павел пётр роман сергей степан юрий""".split(),
 }
+LISTED = {name: names for names in GIVEN_NAMES.values() for name in names}
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|Г-н|Г-жа"
 
 ENTITIES = regex.compile(rf"""
@@ -42,6 +56,7 @@ ENTITIES = regex.compile(rf"""
   | (?:\b(?:{TITLES})\b\.?[ ](?<name>\p{{Lu}}\p{{Ll}}{{1,30}}(?:[ ]\p{{Lu}}\p{{Ll}}{{1,30}})?))
 """, regex.VERBOSE)
 CARD_GROUPS = regex.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}")
+NAME_WORD = regex.compile(r"(?<!\w)\p{Lu}\p{L}{1,30}(?!\w)")
 #: What every entity holds, to pass over texts without any at once.
 CUE = regex.compile(rf"@|\d[ .()-]*\d|[:=]|\b(?:{TITLES})\b")
 
@@ -120,6 +135,20 @@ def valid_ip(text: str) -> bool:
     return all(int(part) < 256 and (part == "0" or part[0] != "0") for part in text.split("."))
 
 
+@functools.cache
+def _next_name(key: bytes) -> dict[str, str]:
+    """Each listed name's successor in a keyed circle of its list, so that none stays."""
+    circles = [sorted(names, key=lambda n: hashlib.sha256(key + n.encode()).digest()) for names in GIVEN_NAMES.values()]
+    return {a: b for names in circles for a, b in zip(names, names[1:] + names[:1])}
+
+
+def _name_word(word: str, key: bytes) -> str:
+    if word.lower() in LISTED:
+        new = _next_name(key)[word.lower()]
+        return new.upper() if word.isupper() else new.title()
+    return _same_shape(word, key, lambda t: t not in LISTED, ALPHABETS)
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The surrogate of an entity."""
     key = hashlib.sha256(key + kind.encode()).digest()
@@ -137,12 +166,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "secret" and regex.fullmatch("[0-9a-f]+", text):
         return _same_shape(text, key, lambda t: True, [HEX])
     if kind == "name":
-        given, space, family = text.partition(" ")
-        known = next((names for names in GIVEN_NAMES.values() if given.lower() in names), None) if family else None
-        listed = {n for names in GIVEN_NAMES.values() for n in names} if family else set()
-        first = (known[permute(known.index(given.lower()), len(known), key)].title() if known
-                 else _same_shape(given, key, lambda t: t not in listed, ALPHABETS))
-        return first + space + (_same_shape(family, key + b"family", lambda t: True, ALPHABETS) if family else "")
+        return " ".join(_name_word(word, key) for word in text.split(" "))
     return _same_shape(text, key, lambda t: True, ALPHABETS)
 
 
@@ -161,7 +185,20 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
             at = max(last if last > start else end, cards[-1][2] if cards else 0)
         else:
             found.append((kind, start, end))
-    return found
+    return _with_mentions(text, found)
+
+
+def _with_mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The entities, and between them each word that stands in one of their names."""
+    names = {word for kind, start, end in found if kind == "name" for word in text[start:end].lower().split(" ")}
+    if not names:
+        return found
+    out, at = [], 0
+    for entity in [*found, ("", len(text), len(text))]:
+        out += [("name", *m.span()) for m in NAME_WORD.finditer(text, at, entity[1]) if m[0].lower() in names]
+        out.append(entity)
+        at = entity[2]
+    return out[:-1]
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
