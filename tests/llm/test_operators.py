@@ -2,6 +2,7 @@
 
 All texts, addresses and numbers here are made up for the tests."""
 
+import base64
 import hashlib
 import re
 
@@ -91,6 +92,19 @@ def test_salvage_skips_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_digests_of_other_archives():
+    def response(digest, body=b"<p>page</p>", head=b""):
+        http = b"HTTP/1.1 200 OK\r\n" + head + b"\r\n" + body
+        return (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: " + digest + b"\r\nContent-Type: application/http; msgtype=response"
+                + b"\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(http), http))
+    sha1 = hashlib.sha1(b"<p>page</p>")
+    base32, chunked = b"sha1:" + base64.b32encode(sha1.digest()), b"4\r\n<p>p\r\n7\r\nage</p>\r\n0\r\n\r\n"
+    good = [response(base32), response(b"SHA-1:" + sha1.hexdigest().encode()), response(b"md5:" + hashlib.md5(b"<p>page</p>").hexdigest().encode()),
+            response(b"tiger:ABC"), response(base32, chunked, b"Transfer-Encoding: chunked\r\n")]
+    assert [bool(f) for *_, f in warc.salvage(b"".join(good))] == [True] * 5
+    assert [f for *_, f in warc.salvage(response(base32, b"<p>pagE</p>"))] == [None]  # deliberately corrupted
+
+
 def test_bpe_equals_tiktoken(spark, odd_texts):
     ranks = queries.vocabulary(spark)
     library = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -12,6 +12,7 @@ reports the bytes it had to leave out as a gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -71,8 +72,34 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
      .option("maxRecordsPerFile", max(1, int(file_bytes * (count or 1) / (total or 1)))).text(folder))
 
 
+def has_digest(payload: bytes, digest: str) -> bool:
+    """Whether a payload has a digest ``algorithm:value`` in hex or base32; true if the algorithm is unknown."""
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("sha-", "sha")
+    if name not in hashlib.algorithms_available or not (found := hashlib.new(name, usedforsecurity=False)).digest_size:
+        return True
+    found.update(payload)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+
+def join_chunks(body: bytes) -> bytes | None:
+    """The content of a body in chunked transfer coding; None if it is not one."""
+    out, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]{1,8})[^\r\n]*\r\n").match(body, at):
+        at = size.end() + int(size[1], 16)
+        if int(size[1], 16) == 0:
+            return b"".join(out)
+        out.append(body[size.end():at])
+        if body[at:at + 2] != b"\r\n":
+            return None
+        at += 2
+    return None
+
+
 def parse_record(data: bytes, start: int) -> tuple[int, dict] | None:
-    """End and fields of the record that starts here; None if a check fails."""
+    """End and fields of the record that starts here; None if a check fails.
+
+    ``payload_digest`` names its algorithm unless that is SHA-256."""
     head_end = data.find(b"\r\n\r\n", start)
     if not re.match(rb"WARC/1\.\d\r\n", data[start:start + 10]) or head_end < 0:
         return None
@@ -91,9 +118,11 @@ def parse_record(data: bytes, start: int) -> tuple[int, dict] | None:
         size = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)", data[body:http_end])
         body = http_end + 4
     payload, kind = data[body:end], head.get("warc-type")
-    digest = head.get("warc-payload-digest", "").removeprefix("sha256:") or None
-    if digest and kind != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
-        return None
+    digest = head.get("warc-payload-digest", "").strip().removeprefix("sha256:") or None
+    if digest and kind != "revisit" and not has_digest(payload, head["warc-payload-digest"].strip()):
+        # some writers hash what a chunked transfer carries
+        if size or (plain := join_chunks(payload)) is None or not has_digest(plain, head["warc-payload-digest"].strip()):
+            return None
     return end + 4, dict(zip(FIELDS, (kind, head.get("warc-record-id"), head.get("warc-target-uri"), head.get("warc-refers-to"), digest,
                                       int(size[1]) if size and kind == "revisit" else len(payload), payload)))
 
