@@ -3,6 +3,7 @@
 All texts, addresses and numbers here are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import re
 
@@ -82,16 +83,34 @@ def record(text):
 
 
 def test_salvage_skips_damage():
-    import gzip
     good, cut, changed = record(b"one"), record(b"two two")[:-9], record(b"three").replace(b"three", b"thr3e")
     member, broken = gzip.compress(record(b"four")), gzip.compress(record(b"five"))[:-6]  # deliberately corrupted archives
     data = b"junk" + good + cut + good + changed + member + broken + good
     found = list(warc.salvage(data))
-    assert [f and f["payload"] for _, _, f in found] == [None, b"one", None, b"one", None, b"four", None, b"one"]
+    assert [f and f["payload"] for _, _, f in found] == [None, b"one", None, b"one", None, b"four", b"five", b"one"]
     assert sum(length for _, length, _ in found) == len(data)
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_within_gzip_members():
+    """The archives are deliberately corrupted."""
+    rng = np.random.default_rng(1)
+    texts = [rng.bytes(3000).hex().encode() for _ in range(60)]
+    records = [record(t) for t in texts]
+
+    def found(data):
+        return [f and f["payload"] for *_, f in warc.salvage(data)]
+    one_bad = gzip.compress(b"".join([*records[:3], records[3].replace(b"Length", b"Lenght"), *records[4:]]))
+    assert found(one_bad) == [*texts[:3], None, *texts[4:]]
+    whole = gzip.compress(b"".join(records))
+    cut = found(whole[:len(whole) // 2])
+    assert len(cut) in (30, 31) and cut[:29] == texts[:29] and cut[-1] is None
+    damaged = bytearray(whole)
+    damaged[len(whole) // 2:len(whole) // 2 + 40] = b"\xff" * 40
+    got = found(bytes(damaged) + gzip.compress(records[0]))
+    assert got[:29] == texts[:29] and None in got and got[-1] == texts[0]
+
+
 def test_digests_of_other_archives():
     def response(digest, body=b"<p>page</p>", head=b""):
         http = b"HTTP/1.1 200 OK\r\n" + head + b"\r\n" + body

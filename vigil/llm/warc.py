@@ -127,34 +127,43 @@ def parse_record(data: bytes, start: int) -> tuple[int, dict] | None:
                                       int(size[1]) if size and kind == "revisit" else len(payload), payload)))
 
 
-def gzip_member(data: bytes, start: int) -> tuple[int, bytes] | None:
-    """End and content of the gzip member that starts here; None if it is damaged."""
-    inflate, out, at = zlib.decompressobj(31), [], start
-    try:
-        while not inflate.eof and at < len(data):
-            out.append(inflate.decompress(data[at:at + 65536]))
-            at += 65536
-    except zlib.error:
-        return None
-    return (min(at, len(data)) - len(inflate.unused_data), b"".join(out)) if inflate.eof else None
-
-
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
+def gzip_member(data: bytes, start: int) -> tuple[int, bytes, bool]:
+    """Where inflating the gzip member that starts here ended, its content up to there, and whether it is undamaged."""
+    inflate, out, at, step = zlib.decompressobj(31), [], start, 65536
+    while not inflate.eof and at < len(data):
+        before = inflate.copy() if step > 1 else None
+        try:
+            out.append(inflate.decompress(data[at:at + step]))
+            at += step
+        except zlib.error:
+            if before is None:
+                return at, b"".join(out), False
+            # what a failing piece holds before the damage comes out in smaller pieces
+            inflate, step = before, step // 256
+    return min(at, len(data)) - len(inflate.unused_data), b"".join(out), inflate.eof
+
+
+def salvage(data: bytes, members: bool = True) -> Iterator[tuple[int, int, dict | None]]:
     """``(offset, length, fields)`` of all valid records in order, and with None of each gap.
 
-    Records of one gzip member share its place."""
+    Records and gaps within one gzip member share its place.  A damaged member
+    gives what can be inflated before the damage.  Without ``members`` only
+    plain records are looked for."""
     at, bad = 0, None
-    starts = re.compile(rb"WARC/1\.\d\r\n|\x1f\x8b\x08")
+    starts = re.compile(rb"WARC/1\.\d\r\n" + (rb"|\x1f\x8b\x08" if members else b""))
     while at < len(data):
         found = starts.match(data, at)
         records, end = [], at
         if found and found[0][:1] == b"W":
             if record := parse_record(data, at):
                 end, records = record[0], [record[1]]
-        elif found and (member := gzip_member(data, at)):
-            inner = list(salvage(member[1])) if member[1][:2] != b"\x1f\x8b" else []
-            if all(fields for *_, fields in inner):
-                end, records = member[0], [fields for *_, fields in inner]
+        elif found:
+            stop, content, whole = gzip_member(data, at)
+            inner = [fields for *_, fields in salvage(content, members=False)]
+            if any(inner) or whole and not content:
+                # a cut member may have been inflated into the next one
+                later = None if whole else starts.search(data, at + 1)
+                end, records = min(stop, later.start()) if later else stop, inner
         if end > at:
             if bad is not None:
                 yield bad, at - bad, None
@@ -172,7 +181,7 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Every record (``kind`` record) and every gap (``kind`` gap) of the files in a folder.
 
-    Files may be plain or gzipped by record.  ``payload_bytes`` of a revisit is
+    Files may be plain or gzipped, by record or whole.  ``payload_bytes`` of a revisit is
     the length that its stored HTTP header gives.  Without ``payloads`` that
     column is null and only headers leave the reader.  An empty file has no rows."""
 
