@@ -19,8 +19,11 @@ from vigil.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts without a language and puts the predicted one in ``lang``."""
-    found = language_id.identify_language(docs, language_id.learn_profiles(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    """Drops texts without a letter and puts the predicted language in ``lang``, which stays as it is if no text has a label to learn from."""
+    profiles = language_id.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_language(docs, profiles).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ import tiktoken
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigil.llm import (bpe, components, decontaminate, language_id, near_duplicates, queries, repeats, samples, surrogates, top_k, toxicity,
                        url_filter, warc)
 from vigil.session import new_run_dir
@@ -295,6 +296,12 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert [r["lang_pred"] == "und" for r in language_id.identify_language(odd, profiles).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "a clean text", None), (2, None, None), (3, "12 !", None), (4, "日本", None), (5, "", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
 def test_samples_are_bounded_and_whole_for_rare_labels(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 30, 'rare', 'common') AS label")
     rows = rows.unionByName(rows.where("id = 100").crossJoin(spark.range(9000).select()))  # one id holds a third of the rows
