@@ -3,13 +3,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, decontaminate, language_id, near_duplicates, repeats, surrogates, top_k, toxicity, url_filter, warc
+from vigil.llm import (bpe, clusters, decontaminate, divergence, language_id, near_duplicates, repeats, surrogates, top_k, toxicity, url_filter,
+                       warc)
 from vigil.session import new_run_dir
 from vigil.tables import read_table
 
@@ -102,3 +104,22 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     done = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_term_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the terms of each source depart from its language and from other sources."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every vector of 64 numbers into one of 16 clusters, in whole 64ths."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    whole = (vectors.where(top_k.usable(F.col("embedding")) & (F.size("embedding") == 64))
+             .select("vec_id", F.transform("embedding", lambda x: F.floor(x * 64)).alias("embedding")))
+    found = clusters.cluster_vectors(whole, F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids)]
+    inertia = {r["cluster"]: r["inertia"] for r in found.rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    named = spark.createDataFrame([(*digest, inertia.get(digest[0]), sum(inertia.values())) for digest in digests],
+                                  "cluster int, centroid_sha256 string, cluster_inertia long, inertia long")
+    return found.rows.join(F.broadcast(named), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
