@@ -59,7 +59,9 @@ def count_terms(documents: DataFrame) -> DataFrame:
         yield from counted()
 
     part = documents.mapInPandas(count, "lang string, source string, term string, n long, documents long")
-    return part.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    keys = ["lang", "source", "term"]
+    return part.repartition(*keys).groupBy(*keys).agg(  # tasks have combined their rows already
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:

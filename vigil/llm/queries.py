@@ -16,6 +16,8 @@ from vigil.session import new_run_dir
 from vigil.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Rows that a Python worker gets at once: Spark's default of 10,000 whole texts takes hundreds of megabytes.
+BATCH_ROWS = 1000
 HOST_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
@@ -29,6 +31,13 @@ def vocabulary(spark: SparkSession, folder: str | None = None) -> dict[bytes, in
     return bpe.read_ranks(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{VOCABULARY}")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lets Python workers of this session take at most ``BATCH_ROWS`` rows at once; a lower setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = [url_filter.host_rule(rule, verdict) for rule, verdict in HOST_RULES.items()]
@@ -58,6 +67,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode its ids again."""
+    small_batches(spark)
     ranks = vocabulary(spark)
     coded = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
     return bpe.decode_ids(coded, ranks).select(
@@ -66,6 +76,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85 % of their three-word shingles."""
+    small_batches(spark)
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
 
 
@@ -101,6 +112,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from every document the 50-byte strings that earlier documents hold."""
+    small_batches(spark)
     done = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return done.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -34,7 +34,7 @@ from vigil.session import new_run_dir
 LENGTH = 50
 GRAM = 20
 #: Bytes of text whose anchors one task gathers.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 6 << 20
 #: Entries of one anchor in a slice of text, and of all slices in a bucket, above which the anchor is common.
 CROWD, COMMON = 100, 5000
 #: Stretches around common anchors that are taken apart at once.
