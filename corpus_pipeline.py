@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from vigil.llm import bpe, decontaminate, language_id, near_duplicates, surrogates
 from vigil.llm.components import save
-from vigil.llm.queries import vocabulary
+from vigil.llm.queries import small_batches, vocabulary
 from vigil.session import new_run_dir
 from vigil.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without a letter and puts the predicted language in ``lang``, which stays as it is if no text has a label to learn from."""
+    small_batches(spark)
     profiles = language_id.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document of least id in each group of near duplicates."""
+    small_batches(spark)
     dropped = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
@@ -42,12 +44,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts surrogates in place of personal data and counts the characters again."""
+    small_batches(spark)
     done = surrogates.replace_personal_data(docs, key="vigil")
     return done.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document; ``round_trip`` tells whether they decode to its text."""
+    small_batches(spark)
     ranks = vocabulary(spark)
     coded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
     return coded.select("doc_id", "lang", "source", "n_tokens", "token_ids",
