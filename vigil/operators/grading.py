@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.operators.matching import collect_bounded
-
-MAX_KEYWORDS = 100_000
+from vigil.operators.matching import MAP_MAX_TERMS, collect_bounded, hits
 
 
 def _contains_any(term: Column, keywords: Sequence[str]) -> Column:
     if not keywords:
         return F.lit(False)
+    if len(keywords) > MAP_MAX_TERMS:
+        return F.size(hits(term, keywords)) > 0
     arr = F.array(*[F.lit(k) for k in sorted(set(keywords))])
     return F.exists(arr, lambda k: F.instr(term, k) > 0)
 
@@ -38,10 +38,9 @@ def tier_terms(terms: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(term, tier)`` for every term.
 
     ``keywords`` has ``(kind, keyword)`` rows with kind ``severe`` or
-    ``abusive``; both lists are small, so they are collected (after a size
-    check) in one job and inlined as literal arrays.
+    ``abusive``; both are collected in one job, after a size check.
     """
-    rows = collect_bounded(keywords.select("kind", "keyword").distinct(), MAX_KEYWORDS)
+    rows = collect_bounded(keywords.select("kind", "keyword").distinct())
     sev = [r["keyword"] for r in rows if r["kind"] == "severe"]
     abu = [r["keyword"] for r in rows if r["kind"] == "abusive"]
     return terms.select("term", tier_expr(F.col("term"), sev, abu).alias("tier"))

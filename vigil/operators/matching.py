@@ -6,19 +6,22 @@ text however often it occurs, and nested or overlapping terms all count.
 Null or empty text has no hits.  Hits come back distinct and sorted by code
 point.
 
-Three interchangeable matchers give the same answer:
+Four interchangeable matchers give the same answer:
 
 * ``literal``: a ``filter`` over a literal array, evaluated in the JVM with
   no Python worker; best for a handful of terms.
 * ``automaton``: an Aho–Corasick automaton (Aho and Corasick, 1975) built
   once per Python worker inside an iterator pandas UDF; one pass over each
   text whatever the lexicon size.
+* ``packed``: rolling hashes and a Bloom filter over arrays built once on the
+  driver and broadcast, about 55 bytes a term; for lexicons of millions.
 * ``join``: every substring whose length is a term length, equi-joined to
   the lexicon.  It needs no driver-side copy of the lexicon, so it is the
   exact fallback when a lexicon is larger than the broadcast bound.
 
-The first two need the lexicon on the driver; :func:`collect_terms` checks
-its size before collecting it.
+The first three need the lexicon on the driver; :func:`collect_terms` checks
+its size before collecting it.  What is known of each term (its tier or level)
+is looked up with :func:`labels_of`, from a literal map or from the same arrays.
 """
 
 from __future__ import annotations
@@ -26,22 +29,27 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.operators.packed import PackedTerms
+
 try:
     import ahocorasick
 except ImportError:
     ahocorasick = None
 
 # Largest lexicon collected to the driver and shipped to tasks.
-MAX_BROADCAST_TERMS = 1_000_000
+MAX_BROADCAST_TERMS = 10_000_000
 # Up to this many terms the JVM literal matcher is used.
 LITERAL_MAX_TERMS = 24
 # Above this many terms the automaton's term list travels as a broadcast
 # variable instead of inside the function's closure.
 CLOSURE_MAX_TERMS = 20_000
-
+# Above this many terms an automaton takes too much memory and time per task.
+AUTOMATON_MAX_TERMS = 100_000
+# Up to this many terms, what is known of them is looked up in a literal map.
+MAP_MAX_TERMS = 2000
 
 
 def empty_hits() -> Column:
@@ -55,19 +63,16 @@ class LexiconTooLarge(ValueError):
 def collect_terms(lexicon: DataFrame, column: str = "term",
                   max_terms: int = MAX_BROADCAST_TERMS) -> list[str]:
     """The distinct terms of a lexicon table, after checking its size."""
-    terms_df = lexicon.select(F.col(column).alias("term")).where(F.col("term").isNotNull()).distinct()
-    rows = terms_df.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise LexiconTooLarge(f"lexicon has more than {max_terms} terms; use hits_by_join")
-    return sorted(r["term"] for r in rows)
+    terms = lexicon.select(F.col(column).alias("term")).where(F.col("term").isNotNull()).distinct()
+    return sorted(r["term"] for r in collect_bounded(terms, max_terms))
 
 
-def collect_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> list:
+def collect_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> list[dict]:
     """All rows of a small table, in one job, after checking its size."""
-    rows = df.limit(max_rows + 1).collect()
+    rows = df.limit(max_rows + 1).toArrow()
     if len(rows) > max_rows:
         raise LexiconTooLarge(f"table has more than {max_rows} rows")
-    return rows
+    return rows.to_pylist()
 
 
 def _no_text(text: Column) -> Column:
@@ -124,8 +129,6 @@ def _automaton_matcher(shipped, bc):
 
 def automaton_hits(text: Column, terms: Sequence[str], spark=None) -> Column:
     """Hits from an Aho–Corasick automaton, built once per task."""
-    if ahocorasick is None:
-        return F.array_sort(literal_hits(text, terms))
     terms = sorted(set(terms))
     if not terms:
         return empty_hits()
@@ -137,17 +140,80 @@ def automaton_hits(text: Column, terms: Sequence[str], spark=None) -> Column:
     return F.when(_no_text(text), empty_hits()).otherwise(udf(text))
 
 
+_PACKED: dict[tuple, tuple] = {}
+
+
+def _packed(terms: Sequence[str], labels: Sequence[str] | None = None):
+    """The packed terms with their labels as a broadcast variable; the last few are kept for further columns."""
+    context = SparkSession.active().sparkContext
+    key = context.applicationId, hash(tuple(terms)), hash(labels and tuple(labels))
+    if key not in _PACKED:
+        for old in list(_PACKED)[:-3]:
+            del _PACKED[old]
+        _PACKED[key] = context.broadcast((PackedTerms(terms), labels))
+    return _PACKED[key]
+
+
+def packed_hits(text: Column, terms: Sequence[str]) -> Column:
+    """Hits from rolling hashes of all substrings of a term's length."""
+    terms = sorted(set(terms))
+    if not terms:
+        return empty_hits()
+    shared = _packed(terms)
+
+    def match(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[0].find(texts.where(texts.notna(), None).tolist()), index=texts.index, dtype=object)
+
+    return F.when(_no_text(text), empty_hits()).otherwise(F.pandas_udf(match, "array<string>")(text))
+
+
 def hits(text: Column, terms: Sequence[str], method: str = "auto", spark=None) -> Column:
     """Distinct hits of ``terms`` in ``text``, sorted by code point."""
     if method == "auto":
-        method = "literal" if len(terms) <= LITERAL_MAX_TERMS or ahocorasick is None else "automaton"
+        method = ("literal" if len(terms) <= LITERAL_MAX_TERMS
+                  else "automaton" if ahocorasick is not None and len(terms) <= AUTOMATON_MAX_TERMS else "packed")
     if method == "literal":
         return F.array_sort(literal_hits(text, terms))
     if method == "automaton":
         return automaton_hits(text, terms, spark)
+    if method == "packed":
+        return packed_hits(text, terms)
     raise ValueError(f"unknown matcher {method!r}")
 
 
+def labels_of(hit_list: Column, labels: dict[str, str]) -> Column:
+    """The label of each hit, null for terms without one."""
+    if not labels:
+        return F.transform(hit_list, lambda t: F.lit(None).cast("string"))
+    terms = sorted(labels)
+    if len(terms) <= MAP_MAX_TERMS:
+        m = F.create_map(*[x for t in terms for x in (F.lit(t), F.lit(labels[t]))])
+        return F.transform(hit_list, lambda t: F.try_element_at(m, t))
+    shared = _packed(terms, [labels[t] for t in terms])
+
+    def look_up(lists: pd.Series) -> pd.Series:
+        packed, known = shared.value
+        sizes = [0 if values is None else len(values) for values in lists]
+        places = packed.places([v for values in lists if values is not None for v in values]).tolist()
+        found = iter([known[place] if place >= 0 else None for place in places])
+        return pd.Series([[next(found) for _ in range(size)] for size in sizes], index=lists.index, dtype=object)
+
+    return F.when(hit_list.isNotNull(), F.pandas_udf(look_up, "array<string>")(hit_list))
+
+
+def terms_at(places: Column, terms: Sequence[str]) -> Column:
+    """The terms at the given places, from 0, of a list of distinct terms in code-point order."""
+    if len(terms) <= MAP_MAX_TERMS:
+        known = F.array(*[F.lit(t) for t in terms]).cast("array<string>")
+        return F.transform(places, lambda i: F.element_at(known, (i + 1).cast("int")))
+    shared = _packed(terms)
+
+    def look_up(lists: pd.Series) -> pd.Series:
+        return pd.Series([[shared.value[0].term(int(i)) for i in values] for values in lists], index=lists.index, dtype=object)
+
+    return F.pandas_udf(look_up, "array<string>")(places)
+
+
 def hits_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, key: str,
                  out_col: str = "hits", term_col: str = "term") -> DataFrame:
     """Exact hits without collecting the lexicon.
@@ -178,8 +244,8 @@ def tier_lookup(hit_list: Column, tiers: dict[str, str], wanted: str,
     """The hits whose tier is ``wanted``; terms without a tier count as ``default``."""
     if not tiers:
         return hit_list if wanted == default else F.filter(hit_list, lambda t: F.lit(False))
-    m = F.create_map(*[x for k, v in sorted(tiers.items()) for x in (F.lit(k), F.lit(v))])
-    return F.filter(hit_list, lambda t: F.coalesce(F.try_element_at(m, t), F.lit(default)) == wanted)
+    tiered = F.zip_with(hit_list, labels_of(hit_list, tiers), lambda t, tier: F.struct(t.alias("term"), tier.alias("tier")))
+    return F.filter(tiered, lambda x: F.coalesce(x["tier"], F.lit(default)) == wanted)["term"]
 
 
 def with_hits(df: DataFrame, text: Column, lexicon: DataFrame, out: str = "hits",

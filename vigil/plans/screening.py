@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil.functions.text import mask_all
 from vigil.operators.grading import level_expr
 from vigil.operators import matching as matcher
-from vigil.operators.matching import MAX_BROADCAST_TERMS, LexiconTooLarge, count_hits, hits, tier_lookup
+from vigil.operators.matching import MAX_BROADCAST_TERMS, LexiconTooLarge, count_hits, hits, labels_of, terms_at, tier_lookup
 from vigil.plans.common import (batch_lexicon, batch_terms, graded_entries, stream_lexicon, stream_terms,
                                 tier_map)
 from vigil.tables import read_table
@@ -69,17 +69,14 @@ def match_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def graded_text(text: Column, entries: list[tuple[str, str, str, int]], spark=None) -> tuple[Column, Column]:
     """``term(level)`` hits in lexicon order, and whether one is P0 or P1."""
-    terms = [e[0] for e in entries]
     if not entries:
         return F.lit(""), F.lit(False)
-    pos = F.create_map(*[x for e in entries for x in (F.lit(e[0]), F.lit(e[3]))])
-    lvl = F.create_map(*[x for e in entries for x in (F.lit(e[0]), F.lit(e[1]))])
-    severe = [e[0] for e in entries if e[2] in ("P0", "P1")]
-    h = hits(text, terms, spark=spark)
-    ordered = F.array_sort(h, lambda a, b: F.try_element_at(pos, a) - F.try_element_at(pos, b))
-    shown = F.transform(ordered, lambda t: F.concat(t, F.lit("("), F.try_element_at(lvl, t), F.lit(")")))
-    sev = F.array(*[F.lit(t) for t in severe]) if severe else F.array().cast("array<string>")
-    return F.array_join(shown, ","), F.arrays_overlap(h, sev) & (F.size(h) > 0)
+    # line, severity and level of each term as one label of fixed places
+    labels = {term: f"{line:019d}{int(tier in ('P0', 'P1'))}{level}" for term, level, tier, line in entries}
+    h = hits(text, [e[0] for e in entries], spark=spark)
+    found = F.array_sort(F.zip_with(labels_of(h, labels), h, lambda label, term: F.struct(label.alias("label"), term.alias("term"))))
+    shown = F.transform(found, lambda x: F.concat(x["term"], F.lit("("), F.substr(x["label"], F.lit(21)), F.lit(")")))
+    return F.array_join(shown, ","), F.exists(found, lambda x: F.substring(x["label"], 20, 1) == "1")
 
 
 def match_graded(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,10 +155,9 @@ def plant_terms(df: DataFrame, text: str, terms: list[str], p: float, seed: int,
     h = _row_hash(seed, *key_cols, text)
     uniq = sorted(set(terms))
     n_terms = len(uniq)
-    arr = F.array(*[F.lit(t) for t in uniq]) if uniq else F.array().cast("array<string>")
     planted = _unit(F.xxhash64(h, F.lit("p"))) < p
     k = F.least(F.lit(n_terms), F.pmod(F.xxhash64(h, F.lit("k")), F.lit(max_terms)) + 1).cast("int")
-    picks = F.transform(_distinct_indices(h, n_terms, k), lambda i: F.element_at(arr, (i + 1).cast("int")))
+    picks = terms_at(_distinct_indices(h, n_terms, k), uniq)
     chosen = F.when(planted & (F.lit(n_terms) > 0), picks).otherwise(F.array().cast("array<string>"))
     tokens = F.split(F.col(text), r"(?U)\s+")
 
