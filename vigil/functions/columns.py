@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def add_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     not push a filter on a generator's output below the generator, and this
     value comes from one (``inline`` over a one-row array)."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns], value.alias(name)))))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

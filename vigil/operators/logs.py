@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import jsonv
+from vigil.functions.columns import add_once, let
 from vigil.functions.epoch import epoch_to_ms, ms_to_date, ms_to_day_text
 
 DEVICE_FIELDS = ["brand", "plat", "platv", "softv", "uname", "userkey", "device"]
@@ -70,8 +71,7 @@ def event_ms(parsed: DataFrame, field: str = "ts") -> Column:
 
 def with_event_ms(parsed: DataFrame, field: str = "ts", out: str = "epoch_ms") -> DataFrame:
     """Adds epoch milliseconds of a numeric field, extracted once per row."""
-    df = jsonv.with_whole_number(parsed, jsonv.field(F.col("_v"), field), f"_{out}_whole")
-    return df.withColumn(out, epoch_to_ms(F.col(f"_{out}_whole"))).drop(f"_{out}_whole")
+    return add_once(parsed, out, let(jsonv.field(F.col("_v"), field), lambda v: let(jsonv.whole_number(v), epoch_to_ms)))
 
 
 def normalize_epoch(parsed: DataFrame) -> DataFrame:

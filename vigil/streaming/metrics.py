@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import jsonv
-from vigil.functions.epoch import epoch_to_ms, ms_to_timestamp
+from vigil.functions.epoch import ms_to_timestamp
+from vigil.operators.logs import with_event_ms
 from vigil.streaming.runner import with_retries
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,13 +22,13 @@ def page_views(stream: DataFrame, delay: str = "4 days", rsd: float = 0.01) -> D
     both the deduplication and the windows is dropped once the watermark
     passes; the distinct count is a HyperLogLog++ sketch per window.
     """
-    parsed = jsonv.with_parsed(stream.select("value"), "value")
+    parsed = with_event_ms(jsonv.with_parsed(stream.select("value"), "value"))
     v = F.col("_v")
     logs = parsed.select(
         jsonv.text_at(v, "$.log_id").alias("log_id"),
         jsonv.text_at(v, "$.log_type").alias("log_type"),
         jsonv.text_at(v, "$.user_id").alias("user_id"),
-        ms_to_timestamp(epoch_to_ms(jsonv.whole_number(jsonv.field(v, "ts")))).alias("event_time"),
+        ms_to_timestamp(F.col("epoch_ms")).alias("event_time"),
         jsonv.is_object(v, F.col("value")).alias("_obj"),
     ).where(F.col("_obj") & F.col("log_id").isNotNull() & F.col("event_time").isNotNull()).drop("_obj")
     logs = logs.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["log_id"])
@@ -43,6 +46,21 @@ def state_partitions(spark) -> int:
     return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def stateful(spark, partitions: int | None = None):
+    """Settings with which a stateful query starts: RocksDB keeps its state off
+    the JVM heap, in so many partitions (by default :func:`state_partitions`)."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_page_views(stream: DataFrame, folder: str, checkpoint: str, delay: str = "4 days",
                      trigger: dict | None = None, partitions: int | None = None):
     """Run :func:`page_views` in update mode; each batch's changed windows
@@ -51,12 +69,6 @@ def start_page_views(stream: DataFrame, folder: str, checkpoint: str, delay: str
     The number of state partitions is fixed in the checkpoint when it is
     first created (``partitions``, by default :func:`state_partitions`); a
     restart keeps the checkpoint's number."""
-    spark = stream.sparkSession
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-    if spark.conf.get(changelog, "false") != "true":
-        spark.conf.set(changelog, "true")
     out = page_views(stream, delay)
 
     def batch(df, bid):
@@ -65,13 +77,8 @@ def start_page_views(stream: DataFrame, folder: str, checkpoint: str, delay: str
 
     w = out.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"processingTime": "1 minute"}))
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or state_partitions(spark)))
-    try:
+    with stateful(stream.sparkSession, partitions):
         return w.start()
-    finally:
-        spark.conf.set(key, previous)
 
 
 def read_page_views(spark, folder: str) -> DataFrame:
