@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from threading import Event
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.orders import change_records
 from vigil.plans.orders import enrich_orders, order_lines
 from vigil.session import new_run_dir
-from vigil.sinks.topics import Topic, publish
+from vigil.sinks.topics import Topic, publish, read_topic
 from vigil.sources.ranges import CursorStore, incremental_scan as scan, ranged_read
 
 ENHANCED_MESSAGE_FIELDS = [
@@ -24,23 +29,58 @@ def incremental_scan(spark: SparkSession, folder: str, cursor: int = 0) -> DataF
                        F.lit(new_cursor).cast("long").alias("new_cursor"))
 
 
+def published_keys(spark: SparkSession, topic: Topic) -> DataFrame | None:
+    """The keys a topic holds; None before its first message."""
+    try:
+        return read_topic(spark, topic).select("key").distinct()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def relay_once(table: DataFrame, id_col: str, topic: Topic, cursors: CursorStore,
                columns: list[str] | None = None) -> tuple[int, int]:
     """One poll: publish rows above the saved cursor as change messages,
     then save the new cursor.  A failed publish leaves the cursor unchanged.
-    Returns the old and new cursor."""
-    start = cursors.load()
-    rows, hi = scan(table, id_col, start)
-    if hi == start:
-        return start, start
+    Returns the old and new cursor.
+
+    Before publishing, the poll saves how far it will go.  If it is cut off
+    before the cursor is saved, the next one finds that mark, asks the topic
+    which of those rows arrived, and publishes only the others."""
+    start, plans = cursors.load(), CursorStore(cursors.spark, f"{cursors.folder}_planned", cursors.start)
+    planned = plans.load()
+    if planned > start:
+        rows, hi = table.where(F.col(id_col).between(start + 1, planned)), planned
+    else:
+        rows, hi = scan(table, id_col, start)
+        if hi == start:
+            return start, start
+        plans.save(hi)
     msgs = change_records(rows, id_col, columns)
+    if planned > start and (arrived := published_keys(table.sparkSession, topic)) is not None:
+        msgs = msgs.join(arrived, "key", "left_anti")
     publish(msgs.select("key", "value"), topic)
     cursors.save(hi)
     return start, hi
 
 
+def keep_relaying(read: Callable[[], DataFrame], id_col: str, topic: Topic, cursors: CursorStore, stopped: Event,
+                  interval_s: float = 3.0, columns: list[str] | None = None) -> None:
+    """Poll a growing table until ``stopped`` is set, always once before that.
+
+    ``read`` gives the table as it is now.  A poll that fails is reported, and the next one tries again."""
+    while True:
+        try:
+            relay_once(read(), id_col, topic, cursors, columns)
+        except Exception:
+            logging.getLogger(__name__).exception("A poll failed and will be repeated")
+        if stopped.wait(interval_s):
+            return
+
+
 def _read_messages(spark: SparkSession, topic: Topic, id_col: str) -> DataFrame:
-    msgs = spark.read.parquet(f"{topic.folder}/{topic.name}")
+    msgs = read_topic(spark, topic)
     return msgs.select(F.col("key").cast("long").alias(id_col), "key", "value")
 
 

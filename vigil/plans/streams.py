@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vigil.functions import jsonv
 from vigil.plans.common import stream_terms
 from vigil.session import allow_duplicate_json_keys, new_run_dir
-from vigil.streaming import archive, eventtime, metrics, sources
+from vigil.streaming import archive, daily, eventtime, metrics, sources
 from vigil.streaming import moderation as mstream
 from vigil.streaming.runner import drain, stop_after_batches
 from vigil.sinks.topics import Topic, read_topic, stream_to_topic
@@ -82,10 +82,10 @@ def stream_table_sink(spark: SparkSession, folder: str) -> DataFrame:
     return mstream.read_blacklist(spark, sinks)
 
 
-def _replay(spark: SparkSession, folder: str, name: str, job: str, run: str | None = None) -> tuple[str, DataFrame]:
+def _replay(spark: SparkSession, folder: str, name: str, job: str, run: str | None = None, ranges: int = REPLAY_RANGES) -> tuple[str, DataFrame]:
     allow_duplicate_json_keys(spark)
     run = run or new_run_dir(spark, job)
-    files = _staged(spark, folder, name, run)
+    files = _staged(spark, folder, name, run, ranges)
     return run, sources.file_topic(spark, f"{run}/source", files)
 
 
@@ -113,7 +113,7 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     run, s = _replay(spark, folder, "log_topic", "topic_sink")
     target = Topic("log_copy", folder=f"{run}/topics")
     drain(stream_to_topic(s, target, f"{run}/checkpoint", AVAILABLE_NOW))
-    return read_topic(spark, target)
+    return read_topic(spark, target).select("key", "value")
 
 
 def log_archive_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -189,3 +189,20 @@ def watermark_expression(spark: SparkSession, folder: str, delay_ms: int = 5000,
     return _watermarked(spark, folder, "generic", "watermark_expression",
                         lambda v, p: eventtime.expression_or_clock(eventtime.ts_ms_field(v, parsed=p), now),
                         f"{delay_ms} milliseconds")
+
+
+def behaviour_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily device, region, search and page figures, from a log stream that is stopped once and resumed."""
+    run, stream = _replay(spark, folder, "log_topic", "behaviour_metrics", ranges=2)
+    networks = read_table(spark, folder, "ip_regions")
+
+    def start(trigger: dict):
+        return daily.start_daily_tables(stream, daily.DailyTables(spark, f"{run}/tables"), networks, f"{run}/checkpoint", trigger)
+
+    stop_after_batches(start({"processingTime": "100 milliseconds"}), 1)
+    drain(start(AVAILABLE_NOW))
+    tables, out = daily.DailyTables(spark, f"{run}/tables"), None
+    for metric in daily.METRICS:
+        part = tables.read(metric).select(F.lit(metric).alias("metric"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

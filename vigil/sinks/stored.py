@@ -13,14 +13,15 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT = "number long, run string, replaces boolean, path string"
 
 
 class StoredTable:
-    """A table below ``folder`` with the columns of ``schema`` (DDL text)."""
+    """A table below ``folder`` with the columns of ``schema``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType):
         self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
 
     def commits(self) -> list:

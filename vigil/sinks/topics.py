@@ -50,7 +50,7 @@ def publish(df: DataFrame, topic: Topic) -> dict[str, int]:
         (rec.write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.name).options(**PRODUCER_OPTIONS).options(**topic.options).save())
     else:
-        rec.write.mode("append").parquet(f"{topic.folder}/{topic.name}")
+        rec.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{topic.folder}/{topic.name}")
     got = obs.get
     return {"published": int(got.get("published", 0)), "failed": int(got.get("failed", 0))}
 
@@ -62,12 +62,12 @@ def json_messages(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The records of a topic as ``(key, value)`` text."""
+    """The records of a topic as ``(key, value)`` text with the time they were published."""
     if topic.is_kafka():
         return (spark.read.format("kafka").option("kafka.bootstrap.servers", topic.servers)
                 .option("subscribe", topic.name).option("startingOffsets", "earliest").load()
-                .select(F.col("key").cast("string"), F.col("value").cast("string")))
-    return spark.read.parquet(f"{topic.folder}/{topic.name}")
+                .select(F.col("key").cast("string"), F.col("value").cast("string"), F.col("timestamp").alias("published_at")))
+    return spark.read.schema("key string, value string, published_at timestamp").parquet(f"{topic.folder}/{topic.name}")
 
 
 def stream_to_topic(stream: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None):
