@@ -3,6 +3,7 @@ topic publishing."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,8 +155,9 @@ def device_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "device_lines")
     rows = jsonl.ingest(lines)
     t = _create_like(spark, rows, "devices", f"{run}/devices")
+    start = time.perf_counter()
     tables.checked_append(rows, t, rows.columns)
-    jsonl.ingest_report(spark, lines).write.mode("append").parquet(f"{run}/report")
+    jsonl.ingest_report(spark, lines, duration_s=time.perf_counter() - start).write.mode("append").parquet(f"{run}/report")
     return spark.table(t)
 
 

@@ -36,18 +36,18 @@ def _staged(spark: SparkSession, folder: str, name: str, run: str, ranges: int =
     return sources.stage_topic(read_table(spark, folder, name), f"{run}/source", ranges)
 
 
-def _sinks(run: str) -> mstream.ModerationSinks:
+def _sinks(run: str, echo: bool = False) -> mstream.ModerationSinks:
     table = f"blacklist_{uuid.uuid4().hex[:12]}"
     return mstream.ModerationSinks(output=f"{run}/output", blacklist_table=table,
-                                   blacklist_location=f"{run}/blacklist", console=f"{run}/console")
+                                   blacklist_location=f"{run}/blacklist", console=f"{run}/console", echo=echo)
 
 
 def _run_moderation(spark: SparkSession, folder: str, job: str, ranges: int = REPLAY_RANGES,
-                    stop_after: list[int] | None = None) -> tuple[str, mstream.ModerationSinks]:
+                    stop_after: list[int] | None = None, echo: bool = False) -> tuple[str, mstream.ModerationSinks]:
     run = new_run_dir(spark, job)
     files = _staged(spark, folder, "comment_topic", run, ranges)
     terms = stream_terms(spark, folder)
-    sinks = _sinks(run)
+    sinks = _sinks(run, echo)
     checkpoint = f"{run}/checkpoint"
     for n in stop_after or []:
         q = mstream.start(sources.file_topic(spark, f"{run}/source", files), terms, sinks, checkpoint,
@@ -60,7 +60,7 @@ def _run_moderation(spark: SparkSession, folder: str, job: str, ranges: int = RE
 
 def moderation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts, alerts and errors of the comment stream, all batches."""
-    _, sinks = _run_moderation(spark, folder, "moderation_stream")
+    _, sinks = _run_moderation(spark, folder, "moderation_stream", echo=True)
     return mstream.read_output(spark, sinks)
 
 
@@ -72,7 +72,7 @@ def checkpointed_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The lines the moderation stream prints, one JSON record per line."""
-    _, sinks = _run_moderation(spark, folder, "console_sink")
+    _, sinks = _run_moderation(spark, folder, "console_sink", echo=True)
     return spark.read.text(f"{sinks.console}/batch_id=*").select(F.col("value").alias("line"))
 
 

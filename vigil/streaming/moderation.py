@@ -97,14 +97,16 @@ def process_batch(scored: DataFrame, batch_id: int, sinks: ModerationSinks, cloc
 
 def start(stream: DataFrame, terms: list[str], sinks: ModerationSinks, checkpoint: str,
           trigger: dict | None = None, clock_ms: int | None = None, comment_field: str = "user_comment"):
-    """Start the moderation stream; returns the running query."""
+    """Start the moderation stream; returns the running query.
+
+    Every trigger ends with a checkpoint, by default each 30 seconds."""
     spark = stream.sparkSession
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ensure_blacklist(spark, sinks.blacklist_table, sinks.blacklist_location)
     scored = mod.with_hits(mod.parse_comments(stream, comment_field), terms, fold=True)
     w = scored.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, sinks, clock_ms)) \
         .option("checkpointLocation", checkpoint)
-    w = w.trigger(**(trigger or {"processingTime": "1 second"}))
+    w = w.trigger(**(trigger or {"processingTime": "30 seconds"}))
     return w.start()
 
 
