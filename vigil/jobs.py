@@ -8,7 +8,8 @@ from vigil.plans import (catalog, comments, devices, keyed, lexicons, loads, log
 _MODULES = [lexicons, screening, comments, orders, catalog, logs, keyed, devices, responses, relay, loads, streams]
 _HELPERS = {"reviews", "with_batch_hits", "plant_terms", "graded_text", "tier_counts", "order_lines",
             "enhanced_orders", "violation_frame", "worked_queue", "scored_comments", "parsed_logs", "store",
-            "products", "device_lines", "render_reviews", "relay_once", "enhanced_table", "region_metrics"}
+            "products", "device_lines", "render_reviews", "relay_once", "enhanced_table", "region_metrics",
+            "word_list_changes"}
 
 
 def catalogue() -> dict:

@@ -79,11 +79,15 @@ def normalize_epoch(parsed: DataFrame) -> DataFrame:
     return df.select("record_offset", "epoch_ms", ms_to_day_text(F.col("epoch_ms")).alias("day"))
 
 
+def _has_id() -> Column:
+    return F.try_variant_get(F.col("_v"), "$.log_id", "variant").isNotNull()
+
+
 def daily_logs(parsed: DataFrame, *extra: str) -> DataFrame:
     """Logs with a log_id and their UTC day; logs without a usable ts are
     dropped.  Repeats are still present: metrics count distinct log_ids."""
     df = with_event_ms(parsed)
-    logs = df.where(F.try_variant_get(F.col("_v"), "$.log_id", "variant").isNotNull()).select(
+    logs = df.where(_has_id()).select(
         _s("$.log_id").alias("log_id"), "epoch_ms", ms_to_date(F.col("epoch_ms")).alias("day"),
         *[_s(f"$.{path}").alias(name) for name, path in
           [("brand", "device.brand"), ("plat", "device.plat"), ("log_type", "log_type"), ("user_id", "user_id"),
@@ -92,6 +96,12 @@ def daily_logs(parsed: DataFrame, *extra: str) -> DataFrame:
     return logs.where(F.col("day").isNotNull())
 
 
+def payment_logs(parsed: DataFrame) -> DataFrame:
+    """Each payment log once, also those without a usable time."""
+    fields = ["log_id", "order_id", "product_id", "user_id"]
+    return parsed.where(_has_id() & (_s("$.log_type") == "payment")).select(*[_s(f"$.{f}").alias(f) for f in fields]).distinct()
+
+
 def _once_per_log(logs: DataFrame, keys: list[str]) -> DataFrame:
     """One row per log_id within its group.  Repeated logs are identical, so
     a key-only distinct (a hash aggregate, partial in every task) suffices."""
@@ -117,8 +127,9 @@ def search_metrics(logs: DataFrame) -> DataFrame:
     return s.groupBy("day", "keyword").agg(F.count("*").alias("searches"))
 
 
-def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK) -> DataFrame:
-    """Out-of-order, prior-day and beyond-delay counts per topic partition.
+def with_latest_before(parsed: DataFrame, chunk: int = LATENESS_CHUNK) -> DataFrame:
+    """Each record's event time ``t`` and the latest one of earlier records of
+    its topic partition, ``m``, null for the first.
 
     The running maximum of earlier event times is a prefix scan.  Rather
     than one window over a whole topic partition (one task per partition,
@@ -144,9 +155,12 @@ def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK)
     before = Window.partitionBy("topic_partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("m_before", F.max("cmax").over(before)).drop("cmax")
     rec = rec.drop("cmax").join(chunks, ["topic_partition", "chunk"], "left")
-    m = F.greatest(F.col("m_in"), F.col("m_before"))
-    rec = rec.select("topic_partition", "t", m.alias("m"))
-    return rec.groupBy("topic_partition").agg(
+    return rec.select("topic_partition", "t", F.greatest("m_in", "m_before").alias("m"))
+
+
+def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK) -> DataFrame:
+    """Out-of-order, prior-day and beyond-delay counts per topic partition."""
+    return with_latest_before(parsed, chunk).groupBy("topic_partition").agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("t") < F.col("m")).alias("out_of_order"),
         F.count_if(ms_to_date(F.col("t")) < ms_to_date(F.col("m"))).alias("prior_day"),
@@ -154,6 +168,20 @@ def lateness_audit(parsed: DataFrame, delay_s: int, chunk: int = LATENESS_CHUNK)
     )
 
 
+def delay_choice(parsed: DataFrame, shares: list[str], accuracy: int = 10_000, chunk: int = LATENESS_CHUNK) -> DataFrame:
+    """The watermark delay that covers each share of a topic partition's records.
+
+    A record is late by the time from its own event time to the latest one
+    before it.  Delays come from a quantile summary, which tasks build apart and
+    merge; its rank error is at most one record in ``accuracy``."""
+    late = F.greatest(F.coalesce(F.col("m") - F.col("t"), F.lit(0)), F.lit(0))
+    covered = F.percentile_approx(late, [float(s) for s in shares], accuracy)
+    found = with_latest_before(parsed, chunk).groupBy("topic_partition").agg(F.count("*").alias("records"), covered.alias("delays"))
+    wanted = F.array(*[F.lit(s).cast("decimal(4,3)") for s in shares])
+    return (found.select("topic_partition", "records", F.posexplode("delays").alias("at", "delay_ms"))
+            .select("topic_partition", F.get(wanted, F.col("at")).alias("share"), "records", "delay_ms"))
+
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import logs as ops
+from vigil.operators import payments
 from vigil.session import allow_duplicate_json_keys
 from vigil.tables import read_table
 
@@ -51,6 +52,21 @@ def lateness_audit(spark: SparkSession, folder: str, delay_s: int = 600) -> Data
     return ops.lateness_audit(parsed_logs(spark, folder), delay_s)
 
 
+def watermark_delay_choice(spark: SparkSession, folder: str, shares: tuple[str, ...] = ("0.5", "0.9", "0.99", "0.999")) -> DataFrame:
+    """The watermark delay that each share of a topic partition's logs needs not to be late."""
+    return ops.delay_choice(parsed_logs(spark, folder), list(shares))
+
+
+def keyword_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches, paid orders and revenue per search keyword."""
+    return payments.keyword_sales(ops.daily_logs(parsed_logs(spark, folder), "keywords"), read_table(spark, folder, "order_lines"))
+
+
+def payment_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and payment logs that miss, repeat or contradict each other."""
+    return payments.reconcile(ops.payment_logs(parsed_logs(spark, folder)), read_table(spark, folder, "order_lines"))
+
+
 def region_metrics(spark: SparkSession, folder: str, networks: DataFrame | None = None) -> DataFrame:
     """Logs and distinct users per day and region of the client IP, by the
     folder's or a caller's ``(network, region)`` table of IPv4 networks."""

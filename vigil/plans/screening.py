@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.columns import add_once
 from vigil.functions.text import mask_all
-from vigil.operators.grading import level_expr
+from vigil.operators.grading import level_expr, tier_terms
 from vigil.operators import matching as matcher
-from vigil.operators.matching import MAX_BROADCAST_TERMS, LexiconTooLarge, count_hits, hits, labels_of, terms_at, tier_lookup
-from vigil.plans.common import (batch_lexicon, batch_terms, graded_entries, stream_lexicon, stream_terms,
-                                tier_map)
+from vigil.operators.matching import (MAX_BROADCAST_TERMS, LexiconTooLarge, collect_bounded, count_hits, hits, labels_of, terms_at,
+                                      tier_lookup)
+from vigil.plans.common import (batch_lexicon, batch_terms, graded_entries, stream_lexicon, stream_terms, tier_keywords,
+                                tier_map, word_lists)
+from vigil.sources.lexicon import lexicon_alternatives, text_file_lines
 from vigil.tables import read_table
 
 REVIEWS = "order_reviews"
@@ -105,6 +108,40 @@ def violation_level(spark: SparkSession, folder: str) -> DataFrame:
     return df.withColumn("violation_level", level_expr(F.col("p0_count"), F.col("p1_count"), F.col("p2_count")))
 
 
+def regrade(texts: DataFrame, text: str, old: DataFrame, new: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Rows whose violation level changes when the ``new`` terms replace the ``old`` ones.
+
+    Adds ``old_level`` and ``new_level``, null without a hit, and the hits that
+    only one of the lists has as ``added_words`` and ``removed_words``.  Each text
+    is matched once, against the terms of both lists: a term's label tells which
+    lists hold it and its tier, which doesn't depend on the list."""
+    held = (old.select("term", F.lit("old").alias("held")).unionByName(new.select("term", F.lit("new").alias("held")))
+            .groupBy("term").agg(F.when(F.count_distinct("held") == 2, "both").otherwise(F.min("held")).alias("held")))
+    labels = {r["term"]: f"{r['held']} {r['tier']}" for r in collect_bounded(held.join(tier_terms(held, keywords), "term"))}
+    matched = add_once(texts, "_hits", hits(F.col(text), sorted(labels), spark=texts.sparkSession))
+    matched = add_once(matched, "_labels", labels_of(F.col("_hits"), labels))
+
+    def level(held_by: str) -> Column:
+        def count(tier: str) -> Column:
+            return F.size(F.filter("_labels", lambda x: x.isin(f"both {tier}", f"{held_by} {tier}")))
+        p0, p1, p2 = count("p0"), count("p1"), count("p2")
+        return F.when(p0 + p1 + p2 > 0, level_expr(p0, p1, p2))
+
+    def only(held_by: str) -> Column:
+        return F.array_compact(F.zip_with("_hits", "_labels", lambda term, label: F.when(label.startswith(held_by), term)))
+
+    graded = matched.withColumns({"old_level": level("old"), "new_level": level("new")})
+    return (graded.where(~F.col("old_level").eqNullSafe(F.col("new_level")))
+            .withColumns({"added_words": only("new"), "removed_words": only("old")}).drop("_hits", "_labels"))
+
+
+def word_list_changes(spark: SparkSession, folder: str, new_list: str) -> DataFrame:
+    """Reviews whose violation level changes when a text file of terms replaces the batch lexicon."""
+    lines = word_lists(spark, folder)
+    new = lexicon_alternatives(text_file_lines(spark, new_list, "alternatives"))
+    return regrade(reviews(spark, folder), "ai_review", batch_lexicon(spark, folder), new, tier_keywords(lines))
+
+
 def violation_level_counts(spark: SparkSession, folder: str,
                            lexicon: dict[str, list[str]] | None = None) -> DataFrame:
     """Documents with at least one hit of a fixed lexicon, counted per level."""

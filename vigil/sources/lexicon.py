@@ -7,12 +7,13 @@ The table has ``list_name``, ``line_no`` (1-based within its list) and
 * ``alternatives``: ``a|b|c`` with ``#`` comment lines (:func:`lexicon_alternatives`),
 * ``graded``: ``term,level`` (:func:`lexicon_graded`),
 
-plus plain keyword lists used to tier terms (:func:`keyword_list`).
+plus plain keyword lists used to tier terms (:func:`keyword_list`).  Lists kept
+as text files come in by :func:`text_file_lines`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.text import ustrip
@@ -22,6 +23,18 @@ def _lines(lines: DataFrame, list_name: str) -> DataFrame:
     return lines.where(F.col("list_name") == list_name)
 
 
+def text_file_lines(spark: SparkSession, path: str, list_name: str) -> DataFrame:
+    """The lines of a UTF-8 text file as a word list of the given name.
+
+    LF, CR or CRLF ends a line, and a byte order mark is left out.  The file is
+    read as one row, since line numbers decide which of repeated terms counts;
+    so it must stay well below 2 GB, as any list does that is matched in memory."""
+    content = F.regexp_replace("value", "^\ufeff", "")
+    return (spark.read.text(path, wholetext=True)
+            .select(F.posexplode(F.split(content, r"\r\n|\r|\n")).alias("at", "line"))
+            .select(F.lit(list_name).alias("list_name"), (F.col("at") + 1).alias("line_no"), "line"))
+
+
 def lexicon_folded(lines: DataFrame, list_name: str = "flat") -> DataFrame:
     """Stripped terms longer than one character, each also in lower case.
 
