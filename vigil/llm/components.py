@@ -1,4 +1,4 @@
-"""Connected components of a graph held in a DataFrame."""
+"""Connected components of a graph held in a DataFrame, and helpers for intermediate tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def save(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that is longer than all others, so that it clashes with none."""
+    return "_" * (1 + max(map(len, df.columns)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the edges ``a, b``; a component is named by its least node.
 

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.components import free_name
 from vigil.llm.samples import sample_per_label
 
 UNDETERMINED = "und"
@@ -139,4 +140,5 @@ def identify_language(texts: DataFrame, profiles: Profiles, text: str = "text")
 
     found = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text))
     kept = [c for c in texts.columns if c not in ("lang_pred", "score")]
-    return texts.withColumn("_language", found).select(*kept, "_language.lang_pred", "_language.score")
+    new = free_name(texts)
+    return texts.withColumn(new, found).select(*kept, f"{new}.lang_pred", f"{new}.score")

@@ -81,8 +81,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace personal data in every document by surrogates."""
-    done = surrogates.replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key="vigil")
+    """Replace personal data in every document by surrogates, under the session's secret key."""
+    done = surrogates.replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), surrogates.secret_key(spark))
     return done.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 
 

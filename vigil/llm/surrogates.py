@@ -1,32 +1,37 @@
 """Personal data replaced by surrogates.
 
-Found are e-mail and IPv4 addresses, telephone and payment card numbers,
-assigned secrets, and names after a title with every other mention of them in
-the same text.  A surrogate keeps the shape of what
+Found are e-mail and IP addresses, telephone, payment card, bank account (IBAN)
+and US social security numbers, assigned secrets, and names after a title with
+every other mention of them in the same text.  A surrogate keeps the shape of what
 it replaces: each digit stays a digit and each letter a letter of its script,
 case and sound (vowel or consonant), and punctuation stays.  All values of one
 shape are permuted by a keyed Feistel cipher that walks on until its checks
-pass: a card number has a right check digit again, an address possible numbers,
+pass: card and account numbers have right check digits again, an address possible numbers,
 and a given name from the lists becomes another one of its gender and script.
 Each word of a name has one surrogate, wherever in a name it stands.
 
 Since this is a permutation, equal values get equal surrogates in every
-document and different values never collide, without a table of all values.
+document and different values never collide, without a table of all values.  Whoever has the
+key can undo it, so the key is as secret as the data: see :func:`secret_key`.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
+import ipaddress
 import math
+import secrets
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+from vigil.llm.components import free_name
+
+KEY_SETTING = "spark.vigil.surrogates.secret"
+ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çćčďłñńřśšťźżž", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = "0123456789abcdef"
 GIVEN_NAMES = {
     "female latin": """alice amanda amelia amy andrea angela anita anna anne barbara beatrice brigitte camille carla carmen caroline catherine
@@ -47,15 +52,22 @@ GIVEN_NAMES = {
 LISTED = {name: names for names in GIVEN_NAMES.values() for name in names}
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|Г-н|Г-жа"
 
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+SSN = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 ENTITIES = regex.compile(rf"""
-    (?<email>(?<![\w.+-])[\w.+-]{{1,64}}@[A-Za-z0-9-]{{1,63}}(?:\.[A-Za-z0-9-]{{1,63}}){{0,7}}\.[A-Za-z]{{2,24}})
+    (?<email>(?<![\w.+-])[\w.+-]{{1,64}}@[\p{{Latin}}0-9-]{{1,63}}(?:\.[\p{{Latin}}0-9-]{{1,63}}){{0,7}}\.[A-Za-z]{{2,24}})
   | (?:(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\b)["']?\s{{0,3}}[:=]\s{{0,3}}["']?(?<secret>[A-Za-z0-9_+/=-]{{8,512}}))
   | (?<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
+  | (?<ipv6>(?<![\w:])[0-9A-Fa-f]{{1,4}}(?::{{1,2}}[0-9A-Fa-f]{{1,4}}){{2,7}}(?![\w:]))
+  | (?<iban>(?<!\w)[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?(?!\w))
+  | (?<ssn>(?<![\w-]){SSN}(?![\w-]))
+  | (?:(?i:\b(?:tel|telephone|phone|fax|telefon|téléphone|teléfono|тел)\b)[.:]{{0,2}}\s{{0,3}}(?<phone>\(?\d{{2,5}}\)?(?:[ ./-]?\d{{2,8}}){{1,4}})(?!\w))
   | (?<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\d)|(?<![\w(])\(\d{{3}}\)\s?\d{{3}}-\d{{4}}(?!\d))
   | (?<card>(?<![\w.-])\d(?:[ -]?\d){{12,}}+)
-  | (?:\b(?:{TITLES})\b\.?[ ](?<name>\p{{Lu}}\p{{Ll}}{{1,30}}(?:[ ]\p{{Lu}}\p{{Ll}}{{1,30}})?))
+  | (?:\b(?:{TITLES})\b\.?[ ](?<name>{NAME}(?:[ ]{NAME})?))
 """, regex.VERBOSE)
 CARD_GROUPS = regex.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}")
+NAME_PART = regex.compile(r"\p{L}{2,}")
 NAME_WORD = regex.compile(r"(?<!\w)\p{Lu}\p{L}{1,30}(?!\w)")
 #: What every entity holds, to pass over texts without any at once.
 CUE = regex.compile(rf"@|\d[ .()-]*\d|[:=]|\b(?:{TITLES})\b")
@@ -135,11 +147,27 @@ def valid_ip(text: str) -> bool:
     return all(int(part) < 256 and (part == "0" or part[0] != "0") for part in text.split("."))
 
 
-@functools.cache
+def valid_ipv6(text: str) -> bool:
+    try:
+        return ipaddress.ip_address(text).version == 6
+    except ValueError:
+        return False
+
+
+def valid_iban(text: str) -> bool:
+    plain = text.replace(" ", "")
+    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+_CIRCLES: dict[bytes, dict[str, str]] = {}
+
+
 def _next_name(key: bytes) -> dict[str, str]:
     """Each listed name's successor in a keyed circle of its list, so that none stays."""
-    circles = [sorted(names, key=lambda n: hashlib.sha256(key + n.encode()).digest()) for names in GIVEN_NAMES.values()]
-    return {a: b for names in circles for a, b in zip(names, names[1:] + names[:1])}
+    if key not in _CIRCLES:
+        circles = [sorted(names, key=lambda n: hashlib.sha256(key + n.encode()).digest()) for names in GIVEN_NAMES.values()]
+        _CIRCLES[key] = {a: b for names in circles for a, b in zip(names, names[1:] + names[:1])}
+    return _CIRCLES[key]
 
 
 def _name_word(word: str, key: bytes) -> str:
@@ -157,16 +185,20 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "ip":
         strict = valid_ip(text)  # numbers with leading zeros are permuted among themselves
         return _same_shape(text, key, lambda t: valid_ip(t) == strict and all(int(p) < 256 for p in t.split(".")), ALPHABETS)
+    if kind == "iban":  # the country stays
+        return text[:2] + _same_shape(text[2:], key + text[:2].encode(), lambda t: valid_iban(text[:2] + t), ALPHABETS)
+    if kind == "ssn":
+        return _same_shape(text, key, lambda t: regex.fullmatch(SSN, t) is not None, ALPHABETS)
     if kind == "phone" and text[0] == "+":
         country = regex.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
         return country + _same_shape(text[len(country):], key + country.encode(), lambda t: True, ALPHABETS)
     if kind == "email":
         address, dot, top = text.rpartition(".")
         return _same_shape(address, key + top.lower().encode(), lambda t: True, ALPHABETS) + dot + top
-    if kind == "secret" and regex.fullmatch("[0-9a-f]+", text):
+    if kind == "ipv6" or kind == "secret" and regex.fullmatch("[0-9a-f]+", text):
         return _same_shape(text, key, lambda t: True, [HEX])
     if kind == "name":
-        return " ".join(_name_word(word, key) for word in text.split(" "))
+        return NAME_PART.sub(lambda m: _name_word(m[0], key), text)
     return _same_shape(text, key, lambda t: True, ALPHABETS)
 
 
@@ -183,14 +215,16 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
             # the last group may begin an address
             last = start + m[kind].rfind(" ") + 1
             at = max(last if last > start else end, cards[-1][2] if cards else 0)
-        else:
+        elif kind == "iban" and not valid_iban(m[kind]):
+            at = start + 4  # what follows may be a card number
+        elif kind != "ipv6" or valid_ipv6(m[kind]):
             found.append((kind, start, end))
     return _with_mentions(text, found)
 
 
 def _with_mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """The entities, and between them each word that stands in one of their names."""
-    names = {word for kind, start, end in found if kind == "name" for word in text[start:end].lower().split(" ")}
+    names = {word for kind, start, end in found if kind == "name" for word in NAME_PART.findall(text[start:end].lower())}
     if not names:
         return found
     out, at = [], 0
@@ -215,6 +249,14 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
     return "".join(out) + text[at:], found
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.vigil.surrogates.secret``, which Spark hides in its logs.
+
+    Without that setting it is a new random key.  Then nobody can turn the
+    surrogates back, and those of two calls have nothing to do with each other."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def replace_personal_data(texts: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replaces personal data in a text column and adds ``entities``, an array
     of kind, start and end (in characters of the new text), empty if there are none.
@@ -231,5 +273,6 @@ def replace_personal_data(texts: DataFrame, key: str, text: str = "text") -> Dat
                                 "entities": [[{"kind": k, "start": s, "end": e} for k, s, e in found] for _, found in rows]})
 
     done = F.pandas_udf(replace, "text string, entities array<struct<kind:string,start:int,end:int>>")(F.col(text))
-    columns = [F.col("_replaced.text").alias(c) if c == text else F.col(c) for c in texts.columns if c != "entities"]
-    return texts.withColumn("_replaced", done).select(*columns, "_replaced.entities")
+    new = free_name(texts)
+    columns = [F.col(f"{new}.text").alias(c) if c == text else F.col(c) for c in texts.columns if c != "entities"]
+    return texts.withColumn(new, done).select(*columns, f"{new}.entities")
