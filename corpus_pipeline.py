@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts surrogates in place of personal data and counts the characters again."""
     small_batches(spark)
-    done = surrogates.replace_personal_data(docs, key="vigil")
+    done = surrogates.replace_personal_data(docs, surrogates.secret_key(spark))
     return done.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
