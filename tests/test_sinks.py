@@ -64,6 +64,14 @@ def test_missing_time_field_can_go_to_the_error_bucket(spark):
     assert got == {0: "error_bucket", 1: "error_bucket", 2: "20240101"}
 
 
+def test_time_outside_the_calendar_goes_to_the_error_bucket(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    src = spark.createDataFrame([(0, '{"ts": 999999999999999999}'), (1, '{"ts": -99999999999}'), (2, '{"ts": 1704067200}')],
+                                "record_offset bigint, value string")
+    got = {r["record_offset"]: r["day"] for r in files.route_by_day(src, "ts").collect()}
+    assert got == {0: "error_bucket", 1: "error_bucket", 2: "20240101"}
+
+
 def test_keyed_append_leaves_out_known_keys(spark):
     run = new_run_dir(spark, "test_keyed_append")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")

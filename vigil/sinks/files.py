@@ -30,7 +30,8 @@ def day_of_field(value: Column, field: str, numeric_only: bool = False, parsed:
                  missing_to_error: bool = False) -> Column:
     """``yyyyMMdd`` of a JSON epoch field; a value that is not a JSON object
     goes to the error bucket.  A missing or null field counts as 0 (1970),
-    or goes to the error bucket with ``missing_to_error``.  ``parsed`` is the
+    or goes to the error bucket with ``missing_to_error``.  So does a time
+    outside the years 1 to 9999, which has no day.  ``parsed`` is the
     value already parsed (see ``jsonv.with_parsed``)."""
     v = parsed if parsed is not None else jsonv.parse(value)
     f = jsonv.field(v, field)
@@ -42,7 +43,7 @@ def day_of_field(value: Column, field: str, numeric_only: bool = False, parsed:
     bad = value.isNull() | ~jsonv.is_object(v, value)
     if missing_to_error:
         bad = bad | epoch.isNull()
-    return F.when(bad, F.lit(ERROR_BUCKET)).otherwise(day)
+    return F.when(bad, F.lit(ERROR_BUCKET)).otherwise(F.coalesce(day, F.lit(ERROR_BUCKET)))
 
 
 def route_by_day(df: DataFrame, field: str, value_col: str = "value", numeric_only: bool = False,
