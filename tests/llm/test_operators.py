@@ -222,6 +222,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_top_k_never_broadcasts_vectors(spark, monkeypatch):
+    """Query blocks times shards grow with the square of the input, too much for one process to hold."""
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 20)
+    monkeypatch.setattr(top_k, "QUERY_ROWS", 3)
+    rows = [(i, [float(i % 7), float(i % 11 - 5)]) for i in range(200)]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=2)
+    assert found.count() == 40
+    broadcast = re.findall(r"BroadcastHashJoin \[(\w+)#", found._jdf.queryExecution().executedPlan().toString())
+    assert "shard" not in broadcast
+
+
 def test_repeats_equal_brute_force(odd_texts):
     seen = {}
     for r in sorted(odd_texts.collect()):

@@ -6,9 +6,9 @@ exceeds q.c + |q| r.  Nodes are visited in the order of this bound, and the
 search of a query ends when the bound falls below its k-th best score so far.
 
 That score is shared: every query first searches one shard, and all other
-shards start from the k-th score found there.  Queries travel in blocks, so
-work pairs a block with a shard.  Vectors hold whole numbers, and every score
-is exact.
+shards start from the k-th score found there.  Queries travel in blocks to the
+tasks of their shards, each of which gets its shard once and before all blocks.
+Vectors hold whole numbers, and every score is exact.
 """
 
 from __future__ import annotations
@@ -115,23 +115,32 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
         return (df.withColumn("part", part).repartition(count, "part").sortWithinPartitions("part", "id")
                 .mapInPandas(pack, "part int, ids binary, v binary, floors binary"))
 
-    trees = save(parts(rows.withColumn("floor", F.lit(0.0)), shards).select(F.col("part").alias("shard"), F.col("ids").alias("tree_ids"), F.col("v").alias("tree")),
+    trees = save(parts(rows.withColumn("floor", F.lit(0.0)), shards).select(F.col("part").alias("shard"), F.lit(-1).alias("part"), "ids", "v", "floors"),
                  folder, "shards")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, tree = None, None
+        """Rows sorted by ``shard`` and ``part``: a shard's vectors come first, as part -1."""
+        held, tree = None, None
         for batch in batches:
             for r in batch.itertuples(index=False):
-                ids, own = np.frombuffer(r.tree_ids, np.int64), np.frombuffer(r.ids, np.int64)
-                if r.shard != shard:
-                    shard, tree = r.shard, BallTree(ids, np.frombuffer(r.tree, np.float64).reshape(len(ids), -1))
+                if r.part < 0:
+                    held, tree = r, None
+                    continue
+                if held is None or r.shard != held.shard:
+                    continue  # no vector fell into this shard
+                if tree is None:
+                    ids = np.frombuffer(held.ids, np.int64)
+                    tree = BallTree(ids, np.frombuffer(held.v, np.float64).reshape(len(ids), -1))
+                own = np.frombuffer(r.ids, np.int64)
                 scores, found = tree.search(np.frombuffer(r.v, np.float64).reshape(len(own), -1), own, k, np.frombuffer(r.floors, np.float64))
                 q, place = np.nonzero(scores > -np.inf)
                 yield pd.DataFrame({"query_id": own[q], "vec_id": found[q, place], "score": scores[q, place].astype(np.int64)})
 
     def searched(query_blocks: DataFrame, targets: Column) -> DataFrame:
-        work = query_blocks.withColumn("shard", F.explode(targets)).join(trees, "shard")
-        return work.mapInPandas(search, "query_id long, vec_id long, score long")
+        # not a join: Spark underrates the size of the exploded blocks and would broadcast them
+        work = trees.unionByName(query_blocks.withColumn("shard", F.explode(targets)))
+        return (work.repartition("shard").sortWithinPartitions("shard", "part")
+                .mapInPandas(search, "query_id long, vec_id long, score long"))
 
     first = F.pmod(F.col("part"), F.lit(shards))
     asked = rows.where("query")
