@@ -10,6 +10,7 @@ from vigil.sources.ranges import CursorStore, incremental_scan, range_predicates
 from vigil.plans.relay import relay_once
 from vigil.sinks.topics import Topic
 from vigil.session import new_run_dir
+from vigil.streaming import sources
 
 
 def test_self_join_multiplies_rows(spark):
@@ -209,3 +210,24 @@ def test_archive_files_hold_the_indexed_lines(spark, sf0001):
     files_ = archive.read_day_archive(spark, f"{run}/archive").collect()
     assert Counter((r["day"], r["line"]) for r in files_) == Counter((r["day"], r["line"]) for r in rows)
     assert len({r["record_offset"] for r in rows}) == len(rows)
+
+
+def test_archive_gives_a_row_per_written_line(spark, tmp_path):
+    """Records that share an offset are not paired with each other, and lines are not shuffled to find them again."""
+    rows = [(1, 0, None, '{"ts": 1772323200000, "n": 1}'), (1, 1, None, '{"ts": 1772323200000, "n": 2}'), (2, 0, None, "x"), (3, 0, None, None)]
+    spark.createDataFrame(rows, sources.TOPIC_SCHEMA).write.parquet(f"{tmp_path}/log_topic.parquet")
+    found = streams.log_archive_job(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "20260301", rows[0][3]), (1, "20260301", rows[1][3]), (2, "error_bucket", "x")]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_files_hold_neighbouring_offsets(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sources, "ROWS_PER_FILE", 50)
+    topic = spark.range(1200).selectExpr("(id * 7) % 1200 AS record_offset", "0 AS topic_partition",
+                                         "CAST(NULL AS timestamp) AS arrival_ts", "CAST(id AS string) AS value")
+    files = sources.stage_topic(topic, f"{tmp_path}/source", 4)
+    staged = spark.read.parquet(f"{tmp_path}/source").groupBy(F.input_file_name()).agg(
+        F.min("record_offset").alias("low"), F.max("record_offset").alias("high"), F.count("*").alias("n")).collect()
+    assert files == 6 and len(staged) == 24
+    assert all(r["high"] - r["low"] + 1 == r["n"] for r in staged) and sum(r["n"] for r in staged) == 1200

@@ -119,14 +119,12 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
 def log_archive_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The log stream archived under day folders of each log's event time.
 
-    Returns each archived record's offset and the day folder the archive
-    put it in, with its line; ``archive.read_day_archive`` reads the files
-    under ``<run>/archive``."""
+    Returns a row for each archived line: its record's offset, the day folder
+    the archive put it in, and the line; ``archive.read_day_archive`` reads the
+    files under ``<run>/archive``."""
     run, s = _replay(spark, folder, "log_topic", "log_archive_job", run)
     drain(archive.start_day_archive(s, f"{run}/archive", f"{run}/checkpoint", "ts", AVAILABLE_NOW))
-    index = archive.read_archive_index(spark, f"{run}/archive")
-    lines = read_table(spark, folder, "log_topic").select("record_offset", F.col("value").alias("line"))
-    return index.join(lines, "record_offset").select("record_offset", "day", "line")
+    return archive.read_archive_index(spark, f"{run}/archive").select("record_offset", "day", "line")
 
 
 def rolling_text_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ def start_day_archive(stream: DataFrame, folder: str, checkpoint: str, field: st
                       numeric_only: bool = True):
     """Archive non-null values as lines under ``day=yyyyMMdd`` folders of
     the event-time field; unreadable values go to ``day=error_bucket``.
-    Each batch also records which day it gave each offset, in ``_index``."""
+    Each batch also records the offset and day of each line it writes, with
+    the line, in ``_index``."""
     routed = route_by_day(stream.where(F.col("value").isNotNull()), field, numeric_only=numeric_only)
 
     def batch(df, bid):
@@ -38,7 +39,7 @@ def start_day_archive(stream: DataFrame, folder: str, checkpoint: str, field: st
         try:
             out = df.select("day", F.col("line").alias("value"))
             with_retries(lambda: _write_text(out, f"{folder}/batch={bid}", max_bytes, "day"))
-            index = df.select("record_offset", "day")
+            index = df.select("record_offset", "day", "line")
             with_retries(lambda: index.write.mode("overwrite").parquet(f"{folder}/_index/batch={bid}"))
         finally:
             df.unpersist()
@@ -61,7 +62,7 @@ def start_rolling_text(stream: DataFrame, folder: str, checkpoint: str, trigger:
 
 
 def read_archive_index(spark, folder: str) -> DataFrame:
-    """``(record_offset, day)`` of every archived record, as the batches
+    """``(record_offset, day, line)`` of every archived line, as the batches
     routed them."""
     return spark.read.parquet(f"{folder}/_index")
 

@@ -29,7 +29,8 @@ def stage_topic(topic_table: DataFrame, folder: str, ranges: int = 4) -> int:
     The file stream source replays files in modification-time order, so
     each range is written after the previous one: a replay then sees offsets
     in order, as a consumer of the topic would, and event-time watermarks
-    advance as they would on the live topic.
+    advance as they would on the live topic.  Within a range each file holds
+    neighbouring offsets, whose records are alike and pack well.
     """
     t = topic_table.select("record_offset", "topic_partition", "arrival_ts", "value")
     qs = [i / ranges for i in range(1, ranges)]
@@ -42,7 +43,8 @@ def stage_topic(topic_table: DataFrame, folder: str, ranges: int = 4) -> int:
             part = part.where(F.col("record_offset") > lo)
         if hi is not None:
             part = part.where(F.col("record_offset") <= hi)
-        (part.coalesce(1) if files == 1 else part.repartition(files)).sortWithinPartitions("record_offset").write.mode("overwrite" if i == 0 else "append").parquet(folder)
+        part = part.coalesce(1) if files == 1 else part.repartitionByRange(files, "record_offset")
+        part.sortWithinPartitions("record_offset").write.mode("overwrite" if i == 0 else "append").parquet(folder)
     return files
 
 
