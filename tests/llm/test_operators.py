@@ -260,6 +260,18 @@ def test_repeats_around_a_common_passage(spark):
     assert {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(df).collect()} == want
 
 
+def test_strings_are_compared_in_full_where_hashes_are_equal():
+    texts = [f"{sentence(i % 3, 9)}"[:60 + i].encode() for i in range(9)]
+    docs = np.arange(9)[::-1].copy()
+    strings = repeats.strings_of(docs, np.full(9, 5), texts)
+    flat = [(int(d), 5 + s, t[s:s + 50]) for d, t in zip(docs, texts) for s in range(len(t) - 49)]
+    assert [(d, s, w.tobytes()[:50]) for d, s, w in zip(strings["doc"].tolist(), strings["start"].tolist(), strings["text"])] == flat
+    want = [any(t == other and e < d for e, _, other in flat) for d, _, t in flat]
+    assert any(want) and not all(want)
+    for hashes in (repeats.string_hashes(strings), np.zeros(len(strings), np.uint64)):
+        assert repeats.held_earlier(strings, hashes).tolist() == want
+
+
 def test_entries_of_a_common_anchor_are_spread():
     entries = np.concatenate([repeats.entries_of(i, np.frombuffer(f"{sentence(i, 6)} {sentence(6, 12)}".encode(), np.uint8)) for i in range(100, 700)])
     _, first = np.unique(entries["stretch"], return_index=True)

@@ -15,7 +15,8 @@ of smaller id.  All such strings are compared without shipping them one by one:
 
 An anchor that very many documents share is not gathered in one place.  Its
 entries meet by stretch, and of the strings in them each task settles its own
-and sends the least document's on, to meet by the string itself.
+and sends the least document's on, to meet by the string itself.  These travel
+packed, many in a row.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ PLACE = np.uint64((1 << 30) - 1)
 
 ENTRY = np.dtype([("doc", "<i8"), ("anchor", "<u8"), ("stretch", "<u8"), ("start", "<i4"), ("count", "u1"), ("offset", "u1"), ("common", "u1")])
 SPAN = np.dtype([("start", "<i4"), ("count", "u1")])
+#: A string by itself, as whole 64-bit words that end in zeros.
+WORDS = -(-LENGTH // 8)
+STRING = np.dtype([("doc", "<i8"), ("start", "<i4"), ("text", "<u8", WORDS)])
 OPEN = np.dtype([("start", "<i4"), ("count", "u1"), ("offset", "u1"), ("common", "u1"), ("anchor", "<u8")])
 
 
@@ -186,20 +190,46 @@ def spans(start: int, hit: np.ndarray) -> bytes:
     return np.array([(start + a, e - a) for a, e in zip(*map(np.ndarray.tolist, runs(hit)))], SPAN).tobytes()
 
 
-def take_apart(rows: list[tuple]) -> list[tuple]:
-    """Stretches around common anchors, in order of anchor, as a row for each string that no smaller document here holds.
+def strings_of(docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Every string of some stretches of text, in order."""
+    lengths = np.array([len(t) for t in texts])
+    counts, begins = lengths - LENGTH + 1, np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(texts)), counts)
+    within = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    text = np.zeros((len(owner), 8 * WORDS), np.uint8)
+    text[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[begins[owner] + within]
+    out = np.empty(len(owner), STRING)
+    out["doc"], out["start"], out["text"] = docs[owner], starts[owner] + within, text.view("<u8")
+    return out
+
 
-    Rows are anchor, whether to meet by string, document, start, offset, text,
-    and the spans already settled, which have no text."""
-    anchors, _, docs, _, offsets, texts, _ = zip(*rows)
-    out = []
-    for (_, _, doc, start, offset, text, _), hit in zip(rows, settle(np.array(docs), np.array(anchors), np.array(offsets), list(texts))):
-        if hit.any():
-            out.append((doc, False, doc, start, offset, b"", spans(start, hit)))
-        out += [(0, True, doc, start + i, offset - i, text[i:i + LENGTH], None) for i in np.flatnonzero(~hit).tolist()]
+def string_hashes(strings: np.ndarray) -> np.ndarray:
+    return mix((strings["text"] * powers(BASE, WORDS + 1)[1:]).sum(axis=1, dtype=np.uint64))
+
+
+def held_earlier(strings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which strings also stand in a smaller document among these; they are compared in full."""
+    def sort(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = strings["text"][order]
+        return order, (text[1:] != text[:-1]).any(axis=1)
+
+    out = np.zeros(len(strings), bool)
+    if len(strings):
+        order, new = sort(np.argsort(hashes))
+        if (new & (hashes[order[1:]] == hashes[order[:-1]])).any():  # different strings share a hash
+            order, new = sort(np.lexsort(strings["text"].T))
+        begins, docs = np.flatnonzero(np.concatenate(([True], new))), strings["doc"][order]
+        out[order] = np.repeat(np.minimum.reduceat(docs, begins), np.diff(np.append(begins, len(docs)))) < docs
     return out
 
 
+def spans_by_document(strings: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Packed spans of the strings of each document."""
+    found = np.ones(len(strings), SPAN)
+    found["start"] = strings["start"]
+    return ((doc, part.tobytes()) for doc, part in _split(strings["doc"], found))
+
+
 def _split(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The values of each distinct key."""
     order = np.argsort(keys, kind="stable")
@@ -260,7 +290,7 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
     joined = rows.join(found, "id", "left")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["anchor", "common", "id", "start", "offset", "stretch", "more"]
+        columns = ["anchor", "id", "start", "offset", "stretch", "more", "strings"]
         for batch in _slices(batches):
             out, common = [], []
             for i, t, parts in zip(batch["id"], batch["text"], batch["open"]):
@@ -270,16 +300,26 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
                 for start, count, offset, shared, key in np.frombuffer(b"".join(parts), OPEN).tolist():
                     stretch = raw[start:start + count + LENGTH - 1]
                     if len(stretch) >= LENGTH:
-                        (common if shared else out).append((key - (1 << 63), False, int(i), start, offset, stretch, None))
+                        (common if shared else out).append((key - (1 << 63), int(i), start, offset, stretch, None, None))
             yield pd.DataFrame(out, columns=columns)
             common.sort(key=lambda row: row[0])
             for at in range(0, len(common), PIECE):
-                yield pd.DataFrame(take_apart(common[at:at + PIECE]), columns=columns)
+                _, docs, starts, _, texts, _, _ = zip(*common[at:at + PIECE])
+                strings = strings_of(np.array(docs), np.array(starts), list(texts))
+                hashes = string_hashes(strings)
+                hit = held_earlier(strings, hashes)
+                out = [(doc, doc, 0, 0, b"", more, None) for doc, more in spans_by_document(strings[hit])]
+                out += [(b, 0, 0, 0, b"", None, part.tobytes())
+                        for b, part in _split((hashes[~hit] % np.uint64(buckets)).astype(np.int64), strings[~hit])]
+                yield pd.DataFrame(out, columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in _groups(batches, "anchor", 50_000):
-            known = g["more"].notna()
-            out, g = list(zip(g["id"][known], g["more"][known])), g[~known]
+            known, packed = g["more"].notna(), g["strings"].notna()
+            out = list(zip(g["id"][known], g["more"][known]))
+            strings = np.frombuffer(b"".join(g["strings"][packed]), STRING)
+            out += spans_by_document(strings[held_earlier(strings, string_hashes(strings))])
+            g = g[~known & ~packed]
             if len(g):
                 hits = settle(g["id"].to_numpy(), g["anchor"].to_numpy(), g["offset"].to_numpy(), list(g["stretch"]))
                 out += [(i, spans(s, hit)) for i, s, hit in zip(g["id"], g["start"], hits) if hit.any()]
@@ -287,8 +327,7 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
 
     # other texts are blanked, not filtered out, so that both joins read one shuffle of the documents
     settled = (joined.select("id", F.when(F.size("open") > 0, F.col("text")).alias("text"), "open")
-               .mapInPandas(fetch, "anchor long, common boolean, id long, start int, offset int, stretch binary, more binary")
-               .withColumn("anchor", F.when(F.col("common"), F.xxhash64("stretch")).otherwise(F.col("anchor")))
+               .mapInPandas(fetch, "anchor long, id long, start int, offset int, stretch binary, more binary, strings binary")
                .repartition(buckets, "anchor").sortWithinPartitions("anchor", "id", "start")
                .mapInPandas(compare, "id long, more binary").groupBy("id").agg(F.collect_list("more").alias("more")))
 
